@@ -39,20 +39,20 @@ def running_sum(df: DataFrame, order_by: list[Column], weight: Column, out: str,
     each ``group_by`` group; without groups the sum runs over the whole table.
     """
     groups = list(group_by or [])
-    staged = _staged(df.withColumn("__w", weight), [F.col(g) for g in groups] + order_by,
+    staged = _staged(df.withColumn("__rs_w", weight), [F.col(g) for g in groups] + order_by,
                      n_buckets)
-    totals = staged.groupBy(_BUCKET, *groups).agg(F.sum("__w").alias("__total"))
+    totals = staged.groupBy(_BUCKET, *groups).agg(F.sum("__rs_w").alias("__rs_total"))
     before = Window.partitionBy(*groups).orderBy(_BUCKET).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = totals.select(
         _BUCKET, *groups,
-        F.coalesce(F.sum("__total").over(before), F.lit(0)).alias("__offset"))
+        F.coalesce(F.sum("__rs_total").over(before), F.lit(0)).alias("__rs_offset"))
     within = Window.partitionBy(_BUCKET, *groups).orderBy(*order_by).rowsBetween(
         Window.unboundedPreceding, -1)
-    numbered = staged.withColumn("__inner", F.coalesce(F.sum("__w").over(within), F.lit(0)))
+    numbered = staged.withColumn("__rs_inner", F.coalesce(F.sum("__rs_w").over(within), F.lit(0)))
     return (numbered.join(offsets, [_BUCKET, *groups], "inner")
-            .withColumn(out, F.col("__offset") + F.col("__inner"))
-            .drop(_BUCKET, "__w", "__total", "__offset", "__inner"))
+            .withColumn(out, F.col("__rs_offset") + F.col("__rs_inner"))
+            .drop(_BUCKET, "__rs_w", "__rs_total", "__rs_offset", "__rs_inner"))
 
 
 def gapless_index(df: DataFrame, order_by: list[Column], out: str,
