@@ -19,7 +19,8 @@ _LOCAL_SCRATCH: dict[str, str] = {}
 
 
 def build_session(app_name: str = "ledgerline", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Return a session with the settings the jobs assume.
 
     UTC session time, adaptive execution with skew-join handling, the web UI
@@ -36,6 +37,8 @@ def build_session(app_name: str = "ledgerline", master: str | None = None,
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
