@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.hashing import uniform_draw
+from ledgerline.session import ship_package
 
 EULER_GAMMA = 0.5772156649
 NODE_SCHEMA = ("tree int, node int, feature int, threshold double, left int, right int, "
@@ -77,6 +78,7 @@ def _fit_trees(seed: int):
 def fit_forest(rows: DataFrame, id_col: str, features_col: str, n_trees: int = 100,
                sample_size: int = 256, seed: int = 42) -> tuple[pd.DataFrame, int]:
     """Fit ``n_trees`` isolation trees; returns the node table and the per-tree sample size m."""
+    ship_package(rows.sparkSession)
     n = rows.count()
     m = min(sample_size, n)
     if m == 0:
@@ -127,6 +129,7 @@ def _scorer(forest: pd.DataFrame, m: int, id_type: str):
 def score_forest(rows: DataFrame, id_col: str, features_col: str, forest: pd.DataFrame,
                  m: int) -> DataFrame:
     """(id, score) with score = -2^(-mean path / c(m)); lower is stranger."""
+    ship_package(rows.sparkSession)
     id_type = rows.schema[id_col].dataType.simpleString()
     vecs = rows.select(F.col(id_col).alias("id"), vector_to_array(features_col).alias("vec"))
     return vecs.mapInPandas(_scorer(forest, m, id_type), f"id {id_type}, score double")

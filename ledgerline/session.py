@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 _LOCAL_SCRATCH: dict[str, str] = {}
+_SHIPPED: set[str] = set()
 
 
 def build_session(app_name: str = "ledgerline", master: str | None = None,
@@ -73,3 +74,26 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str
 def table_path(data_dir: str, name: str) -> str:
     """Path of a stored table ``name`` inside ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``ledgerline`` importable in Python workers of a local session.
+
+    Operators that run Python inside tasks call this first. On a local master
+    the package is zipped once per application and added with ``addPyFile``;
+    on a cluster it is expected to be deployed with the job (``--py-files``).
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED or not (sc.master or "").startswith("local"):
+        return
+    import zipfile
+    from pathlib import Path
+
+    root = Path(__file__).resolve().parent
+    target = Path(tempfile.mkdtemp(prefix="ledgerline-pyfiles-")) / "ledgerline.zip"
+    with zipfile.ZipFile(target, "w") as zf:
+        for path in root.rglob("*"):
+            if path.is_file() and "__pycache__" not in path.parts:
+                zf.write(path, Path("ledgerline") / path.relative_to(root))
+    sc.addPyFile(str(target))
+    _SHIPPED.add(sc.applicationId)
