@@ -91,3 +91,22 @@ def exact_quantiles(values: DataFrame, group_col: str, value_col: str,
                       .alias("__value")))
     pivoted = picked.groupBy(group_col).pivot("__q", list(probs)).agg(F.first("__value"))
     return counts.join(pivoted, group_col, "left")
+
+
+def top_k_per_key(df: DataFrame, key: str, order_by: list[Column], k: int, tie_col: str,
+                  n_salts: int = 64) -> DataFrame:
+    """The first ``k`` rows of each ``key`` in ``order_by`` order, as ``rank`` 1..k.
+
+    Rows are first ranked inside (key, salt) groups, where the salt is a hash of
+    ``tie_col``; only each group's first ``k`` survive to the final per-key
+    ranking. A key holding a third of all rows is therefore sorted in
+    ``n_salts`` pieces, and the last step sees at most ``n_salts * k`` rows per key.
+    The result is exact: a row outside its salt group's first ``k`` has ``k``
+    better rows of the same key and cannot be in the key's first ``k``.
+    """
+    order = [*order_by, F.col(tie_col)]
+    salted = df.withColumn("__salt", F.pmod(F.xxhash64(F.col(tie_col)), F.lit(n_salts)))
+    local = salted.withColumn("__r", F.row_number().over(
+        Window.partitionBy(key, "__salt").orderBy(*order))).filter(F.col("__r") <= k)
+    ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+    return ranked.filter(F.col("rank") <= k).drop("__salt", "__r")
