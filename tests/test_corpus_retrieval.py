@@ -81,3 +81,20 @@ def test_topics_cover_every_message(spark, data_root):
     clusters = topics.intent_discovery(spark, data_dir, k=3).collect()
     assert sum(r.size for r in clusters) == n
     assert all(r.purity is None or 0 < r.purity <= 1 for r in clusters)
+
+
+def test_pooled_page_vectors_equal_the_joined_text_embedding(spark):
+    from ledgerline.operators.embeddings import hashed_counts, hashed_embeddings, pooled_unit_vectors
+    # Made-up page texts for this test; the last page has no token at all.
+    rows = [("d1", 1, "card lost abroad"), ("d1", 2, "card blocked, call us"), ("d2", 1, "loan rate"),
+            ("d3", 1, "!!")]
+    pages = spark.createDataFrame(rows, "source string, page int, text string") \
+        .withColumn("pk", F.concat_ws("#", "source", F.col("page").cast("string")))
+    counts = hashed_counts(pages, "pk", "text").join(
+        pages.select(F.col("pk").alias("id"), "source"), "id")
+    pooled = {r.source: r.vec for r in pooled_unit_vectors(counts, "source").collect()}
+    docs = pages.groupBy("source").agg(F.concat_ws("\n", F.collect_list("text")).alias("text"))
+    direct = {r.id: r.vec for r in hashed_embeddings(docs, "source", "text").collect()}
+    assert set(pooled) == set(direct)
+    for key, vec in direct.items():
+        assert max(abs(a - b) for a, b in zip(pooled[key], vec)) < 1e-12
