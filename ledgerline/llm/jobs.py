@@ -7,11 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, exact_dedup, fingerprints, mixing, secret_scan, simhash, token_counts, url_filter
+from ledgerline.llm import (
+    bpe, exact_dedup, fingerprints, mixing, personal_data, quality, secret_scan, simhash, token_counts, url_filter)
 from ledgerline.llm.common import digest_of_list, read, stage, text_of
 
 #: Tokens that a training sequence holds.
 SEQUENCE_TOKENS = 1024
+#: Score from which on a document counts as good.
+GOOD = 0.7
 SOURCE_WEIGHTS = (3, 1, 2)
 URL_RULES = (
     url_filter.Rule("allow", "com", "/"),
@@ -22,13 +25,13 @@ URL_RULES = (
 )
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode the ids again: token count and digests of both."""
-    ranks = bpe.read_ranks(_tokenizer("byte_bpe_multi_50k.tiktoken"))
+    ranks = bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     coded = bpe.decode(bpe.encode(docs, "text", ranks), "token_ids", ranks)
     return coded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
@@ -38,7 +41,7 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds one training sequence."""
-    vocabulary = token_counts.read_vocabulary(_tokenizer("byte_bpe_50k.json"))
+    vocabulary = token_counts.read_vocabulary(tokenizer_file("byte_bpe_50k.json"))
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return token_counts.count_tokens(docs, "text", vocabulary).select(
         "doc_id", F.octet_length(text_of("text")).cast("bigint").alias("n_bytes"), "n_tokens",
@@ -65,6 +68,31 @@ def find_document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(secret_scan.scan_secrets(docs, "text"), "secrets", secret_scan.KINDS)
 
 
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emails, IP addresses, card and phone numbers in every document."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    trees = personal_data.train_trees(docs, "text")
+    return _span_report(personal_data.scan_personal(docs, "text", trees), "personal", personal_data.KINDS)
+
+
+def held_out(key: str) -> Column:
+    """A quarter of the documents, whose labels are never learned from."""
+    return F.coalesce(F.crc32(F.col(key).cast("string")) % 4 == 2, F.lit(False))
+
+
+def quality_model(docs: DataFrame, data_dir: str) -> quality.AttentionModel:
+    labels = read(docs.sparkSession, data_dir, "labels").filter(~held_out("doc_id"))
+    return quality.train_quality(docs, "doc_id", "text", labels, "quality")
+
+
+def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that a document is good, for all documents."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    scored = quality.score_quality(docs, "text", quality_model(docs, data_dir))
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score",
+                         (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
 def exact_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the copy that stays and the number of equal documents."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
