@@ -7,7 +7,8 @@ is the tokens chosen so far plus the bytes of the token being read. The
 transducer is determinised while it runs. A deterministic state is the set of
 live hypotheses; tokens on which all of them agree are emitted at once, so the
 output lags the input by a bounded number of bytes, and no merge loop runs over
-the text.
+the text. States are made while there is room for them; a rare piece that
+leaves the known ones is encoded by following its hypotheses directly.
 
 Decoding feeds token bytes through a UTF-8 state machine that keeps an
 unfinished character between tokens, so ids can be decoded as they arrive.
@@ -18,10 +19,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
-import itertools
-import re
 from array import array
 from collections.abc import Callable, Iterable
+from itertools import chain
 
 import pyarrow as pa
 import regex
@@ -34,24 +34,13 @@ from ledgerline.session import ship_package
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def splitter() -> Callable[[str], list[str]]:
-    """``SPLIT_PATTERN`` for the standard ``re`` module, which runs it several times faster.
-
-    ``re`` has no character properties, so they are written out as ranges.
-    """
-    everything = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
-    pattern = SPLIT_PATTERN
-    for name in (r"\p{L}", r"\p{N}", r"\s"):
-        runs = regex.findall(f"{name}+", everything)
-        ranges = "".join(f"\\U{ord(run[0]):08x}-\\U{ord(run[-1]):08x}" for run in runs)
-        pattern = pattern.replace(f"[^{name}", f"[^{ranges}").replace(f"{name}+", f"[{ranges}]+")
-        pattern = pattern.replace(name, ranges)
-    return re.compile(pattern.replace(r"\S", "[^" + ranges + "]")).findall
+#: States and neighbour checks that one worker keeps, and pieces with their ids.
+MAX_STATES = 50_000
+MAX_NEIGHBOURS = 500_000
+MAX_PIECES = 250_000
 
-
-#: Cached states and pieces of one worker; a full cache is emptied and refilled.
-MAX_STATES = 200_000
-MAX_PIECES = 400_000
+#: Parts up to which searching a list for the next merge is faster than keeping a queue.
+SHORT = 128
 
 #: Rank of a merge that doesn't come.
 NEVER = 1 << 60
@@ -66,6 +55,17 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def merge(parts: list, rank_of: Callable) -> list:
     """Join neighbouring parts, lowest rank first and then leftmost, until no pair has a rank."""
     n = len(parts)
+    if n <= SHORT:
+        parts, ranks = list(parts), [NEVER if (rank := rank_of(pair)) is None else rank for pair in zip(parts, parts[1:])]
+        while ranks and (best := min(ranks)) < NEVER:
+            i = ranks.index(best)
+            parts[i] += parts.pop(i + 1)
+            del ranks[i]
+            for j in (i - 1, i):
+                if 0 <= j < len(ranks):
+                    rank = rank_of((parts[j], parts[j + 1]))
+                    ranks[j] = NEVER if rank is None else rank
+        return parts
     parts, after, before = list(parts), list(range(1, n + 1)), list(range(-1, n - 1))
     queue = [(rank, i) for i, pair in enumerate(zip(parts, parts[1:])) if (rank := rank_of(pair)) is not None]
     heapq.heapify(queue)
@@ -118,13 +118,8 @@ class Transducer:
             self.ends[node] = rank
         self.edges: dict[tuple[bytes, int], tuple] = {}
         self.neighbours: dict[tuple[int, int], bool] = {}
-        self.forget()
-
-    def forget(self) -> None:
         self.start = _State((((), -1, 0),))
         self.states = {self.start.hypotheses: self.start}
-        if len(self.neighbours) > 5 * MAX_STATES:
-            self.neighbours.clear()
 
     def _edge(self, token: bytes, side: int) -> tuple:
         """Parts that stand at one end of ``token`` while it is built, each with the rank that ends it.
@@ -155,6 +150,8 @@ class Transducer:
                 for start, start_until in starts:
                     rank = self.ranks.get(end + start, NEVER)
                     fits = fits and not (rank < end_until and rank <= start_until)
+        if len(self.neighbours) >= MAX_NEIGHBOURS:
+            self.neighbours.clear()
         self.neighbours[before, token] = fits
         return fits
 
@@ -185,29 +182,98 @@ class Transducer:
         arc = state.arcs[byte] = (first[:agreed], target)
         return arc
 
+    def _starting(self, piece: bytes, at: int) -> list[tuple[int, int]]:
+        """Tokens that start at ``at``, each with its end, the longest last."""
+        children, ends, node, found = self.children, self.ends, 0, []
+        for end in range(at, len(piece)):
+            node = children.get(node << 8 | piece[end])
+            if node is None:
+                break
+            if ends[node] >= 0:
+                found.append((ends[node], end + 1))
+        return found
+
+    def _follow(self, piece: bytes) -> tuple[int, ...]:
+        """Encode without states: take one hypothesis at a time, longest token first.
+
+        The encoding of a beginning is unique, so an end that led nowhere never will.
+        """
+        path, ids, dead, at = [self._starting(piece, 0)], [-1], set(), 0
+        while at < len(piece):
+            if not path[-1]:
+                dead.add(at)
+                path.pop()
+                at -= len(self.tokens[ids.pop()])
+                continue
+            token, end = path[-1].pop()
+            fits = self.neighbours.get((ids[-1], token))
+            if end not in dead and (fits or fits is None and self._fits(ids[-1], token)):
+                ids.append(token)
+                path.append(self._starting(piece, end))
+                at = end
+        return tuple(ids[1:])
+
     def encode(self, piece: bytes) -> tuple[int, ...]:
         whole = self.ranks.get(piece)
         if whole is not None:
             return (whole,)
-        if len(self.states) > MAX_STATES:
-            self.forget()
         out: list[int] = []
         state = self.start
         for byte in piece:
-            emitted, state = state.arcs.get(byte) or self._arc(state, byte)
+            arc = state.arcs.get(byte)
+            if arc is None:
+                if len(self.states) >= MAX_STATES:
+                    return self._follow(piece)
+                arc = self._arc(state, byte)
+            emitted, state = arc
             if emitted:
                 out.extend(emitted)
         out.extend(next(waiting for waiting, _, node in state.hypotheses if not node))
         return tuple(out)
 
 
+class Irregular(Exception):
+    """A text has white space other than single spaces between words."""
+
+
+class Words(dict):
+    """Maps a word to the result for it and the space before it.
+
+    The split pattern never joins characters across a single space that has
+    words on both sides, so most texts can be looked up word by word.
+    """
+
+    def __init__(self, result_of: Callable[[str], object]):
+        super().__init__()
+        self.result_of = result_of
+
+    def __missing__(self, word: str):
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise Irregular
+        if len(self) >= MAX_PIECES:
+            self.clear()
+        result = self[word] = self.result_of(" " + word)
+        return result
+
+    def results(self, text: str) -> list:
+        """The results of all parts of ``text``, in order."""
+        first, *words = text.split(" ")
+        try:
+            if first[-1:].isspace():
+                raise Irregular
+            return [self.result_of(first), *map(self.__getitem__, words)]
+        except Irregular:
+            return [self.result_of(text)]
+
+
 class Encoder(dict):
     """Maps a piece to its ids; the transducer fills in pieces not seen lately."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.transducer = Transducer(ranks)
-        self.split = splitter()
+        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.words = Words(self.encode_part)
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
         if len(self) >= MAX_PIECES:
@@ -215,8 +281,11 @@ class Encoder(dict):
         ids = self[piece] = self.transducer.encode(piece.encode())
         return ids
 
+    def encode_part(self, text: str) -> tuple[int, ...]:
+        return tuple(chain.from_iterable(map(self.__getitem__, self.split(text))))
+
     def encode(self, text: str) -> Iterable[int]:
-        return itertools.chain.from_iterable(map(self.__getitem__, self.split(text)))
+        return chain.from_iterable(self.words.results(text))
 
 
 #: Lead bytes of UTF-8: first, last, bytes that follow, range of the next byte.
@@ -324,7 +393,8 @@ def encode(df: DataFrame, text: str, ranks: dict[bytes, int], out: str = "token_
             ends.append(len(ids))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
 
-    return df.withColumn(out, ids_of(F.col(text)))
+    # Spark would repeat a deterministic function in every expression that reads its result.
+    return df.withColumn(out, ids_of.asNondeterministic()(F.col(text)))
 
 
 def decode(df: DataFrame, ids: str, ranks: dict[bytes, int], out: str = "decoded") -> DataFrame:

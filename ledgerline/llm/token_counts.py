@@ -13,10 +13,11 @@ import re
 from dataclasses import dataclass
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.bpe import MAX_PIECES, merge, splitter
+from ledgerline.llm.bpe import MAX_PIECES, SPLIT_PATTERN, Words, merge
 from ledgerline.session import ship_package
 
 
@@ -62,7 +63,8 @@ class Counter(dict):
         super().__init__(dict.fromkeys(vocabulary.whole, 1))
         self.vocabulary = vocabulary
         self.letters = byte_letters()
-        self.split = splitter()
+        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.words = Words(self.count_part)
         longest_first = sorted(vocabulary.special, key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, longest_first)) or r"(?!)")
 
@@ -74,10 +76,13 @@ class Counter(dict):
         count = self[piece] = len(merge(letters, self.vocabulary.merges.get))
         return count
 
+    def count_part(self, text: str) -> int:
+        return sum(map(self.__getitem__, self.split(text)))
+
     def count(self, text: str) -> int:
         """Special strings are one token each and separate what stands around them."""
         parts = self.special.split(text)
-        return len(parts) - 1 + sum(sum(map(self.__getitem__, self.split(part))) for part in parts)
+        return len(parts) - 1 + sum(sum(self.words.results(part)) for part in parts)
 
 
 _COUNTERS: dict[str, Counter] = {}
