@@ -86,11 +86,11 @@ def adjusted_rand_index(pairs: DataFrame, label: str, cluster: str) -> DataFrame
     a_sum = rows.agg(F.sum(c2(F.col("m"))).alias("A"))
     b_sum = cols.agg(F.sum(c2(F.col("m"))).alias("B"))
     stats = i_sum.crossJoin(a_sum).crossJoin(b_sum)
-    expected = F.col("A") * F.col("B") / c2(F.col("N"))
+    expected = F.coalesce(F.try_divide(F.col("A") * F.col("B"), c2(F.col("N"))), F.lit(0.0))
     num = F.col("I") - expected
     den = (F.col("A") + F.col("B")) / 2 - expected
     return stats.select(F.coalesce(F.col("N"), F.lit(0)).cast("bigint").alias("n"),
-                        F.when(den == 0, F.lit(1.0)).otherwise(num / den).alias("ari"))
+                        F.when(den == 0, F.lit(1.0)).otherwise(F.try_divide(num, den)).alias("ari"))
 
 
 def binary_report(pairs: DataFrame, label: str, pred: str) -> DataFrame:

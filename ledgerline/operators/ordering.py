@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.sources.store import staged
+
 _BUCKET = "__bucket"
 
 
@@ -28,7 +30,7 @@ def _staged(df: DataFrame, keys: list[Column], n_buckets: int | None) -> DataFra
     see the same ranges even if a task is retried on another executor.
     """
     ranged = df.repartitionByRange(_n_buckets(df, n_buckets), *keys)
-    return ranged.withColumn(_BUCKET, F.spark_partition_id()).checkpoint()
+    return staged(ranged.withColumn(_BUCKET, F.spark_partition_id()))
 
 
 def running_sum(df: DataFrame, order_by: list[Column], weight: Column, out: str,
@@ -39,9 +41,9 @@ def running_sum(df: DataFrame, order_by: list[Column], weight: Column, out: str,
     each ``group_by`` group; without groups the sum runs over the whole table.
     """
     groups = list(group_by or [])
-    staged = _staged(df.withColumn("__rs_w", weight), [F.col(g) for g in groups] + order_by,
+    placed = _staged(df.withColumn("__rs_w", weight), [F.col(g) for g in groups] + order_by,
                      n_buckets)
-    totals = staged.groupBy(_BUCKET, *groups).agg(F.sum("__rs_w").alias("__rs_total"))
+    totals = placed.groupBy(_BUCKET, *groups).agg(F.sum("__rs_w").alias("__rs_total"))
     before = Window.partitionBy(*groups).orderBy(_BUCKET).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -49,7 +51,7 @@ def running_sum(df: DataFrame, order_by: list[Column], weight: Column, out: str,
         F.coalesce(F.sum("__rs_total").over(before), F.lit(0)).alias("__rs_offset"))
     within = Window.partitionBy(_BUCKET, *groups).orderBy(*order_by).rowsBetween(
         Window.unboundedPreceding, -1)
-    numbered = staged.withColumn("__rs_inner", F.coalesce(F.sum("__rs_w").over(within), F.lit(0)))
+    numbered = placed.withColumn("__rs_inner", F.coalesce(F.sum("__rs_w").over(within), F.lit(0)))
     return (numbered.join(offsets, [_BUCKET, *groups], "inner")
             .withColumn(out, F.col("__rs_offset") + F.col("__rs_inner"))
             .drop(_BUCKET, "__rs_w", "__rs_total", "__rs_offset", "__rs_inner"))

@@ -61,14 +61,15 @@ def upsert_batch(spark: SparkSession, store: str, version: int, batch: DataFrame
     ledger_path = f"{store}/ledger"
     rows = batch.select("txn_id", "customer_id", "amount", "event_time").dropDuplicates(["txn_id"])
     if version > 0:
-        applied = spark.read.parquet(f"{ledger_path}/*").select("txn_id")
+        applied = spark.read.schema(rows.schema).parquet(f"{ledger_path}/*").select("txn_id")
         rows = rows.join(applied, "txn_id", "left_anti")
     nxt = version + 1
     slice_path = f"{ledger_path}/apply-{nxt:06d}"
-    rows.coalesce(1).write.mode("errorifexists").parquet(slice_path)
-    current = empty_profile(spark) if version == 0 else spark.read.parquet(
+    rows.write.mode("errorifexists").parquet(slice_path)
+    empty = empty_profile(spark)
+    current = empty if version == 0 else spark.read.schema(empty.schema).parquet(
         f"{store}/profile/v{version:06d}")
-    merged = merge_profiles(current, batch_profile(spark.read.parquet(slice_path)))
+    merged = merge_profiles(current, batch_profile(spark.read.schema(rows.schema).parquet(slice_path)))
     merged.write.mode("errorifexists").parquet(f"{store}/profile/v{nxt:06d}")
     return nxt
 

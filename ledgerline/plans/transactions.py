@@ -279,30 +279,21 @@ def customer_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
                     "account_type", "full_name", "amount", "received_at"))
 
 
-def customer_profile_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            daily_tail: int = 14) -> DataFrame:
+def customer_profile_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Maintain per-customer spending profiles by merging daily batches into a stored table.
 
-    Batches are the cleaned rows of each arrival date. History older than the
-    last ``daily_tail`` dates is backfilled in one merge (a catch-up run merges
-    its pending dates together, which gives the same table as merging them one
-    by one); the remaining dates are merged one batch per date in date order,
-    and the first of them is applied a second time to show that a repeated
-    batch changes nothing.
+    A batch is the cleaned rows of one arrival date. Batches are merged in date
+    order, rows without an arrival time last, and the first batch is applied a
+    second time, which changes nothing.
     """
     from ledgerline.operators.profiles import read_profile, upsert_batch
     store = output_dir(spark, "customer_profiles", out_dir)
     rows = write_table(tx.prepare_transactions(_feed(spark, data_dir)).join(
         tx.drop_exact_repeats(_feed(spark, data_dir)).select("txn_id", "received_at"), "txn_id")
-        .withColumn("batch_day", F.to_date("received_at")), f"{store}/input")
-    days = [r["batch_day"] for r in rows.select("batch_day").distinct().orderBy("batch_day").collect()]
-    backfill, daily = days[:-daily_tail] if daily_tail else days, days[-daily_tail:] if daily_tail else []
+        .withColumn("batch_day", F.to_date("received_at")), f"{store}/input", partition_by=["batch_day"])
+    days = [r["batch_day"] for r in rows.select("batch_day").distinct()
+            .orderBy(F.col("batch_day").asc_nulls_last()).collect()]
     version = 0
-    if backfill:
-        version = upsert_batch(spark, store, version,
-                               rows.filter(F.col("batch_day") <= F.lit(backfill[-1])))
-    for day in daily + daily[:1]:
-        version = upsert_batch(spark, store, version, rows.filter(F.col("batch_day") == F.lit(day)))
-    nulls = rows.filter(F.col("batch_day").isNull())
-    version = upsert_batch(spark, store, version, nulls)
+    for day in days + days[:1]:
+        version = upsert_batch(spark, store, version, rows.filter(F.col("batch_day").eqNullSafe(F.lit(day))))
     return read_profile(spark, store, version)

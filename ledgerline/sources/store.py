@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from ledgerline.session import shared_dir
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "errorifexists") -> DataFrame:
@@ -18,3 +20,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def staged(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared folder, for a table that is read more than once."""
+    shared_dir(df.sparkSession)  # names the checkpoint folder if the session has none yet
+    return df.checkpoint()

@@ -76,6 +76,11 @@ def card_feed_text_schema() -> str:
     return ", ".join(f"{c} string" for c in cols)
 
 
+#: How feed files are written: quotes are doubled and white space and line breaks are part of the text.
+CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False, "lineSep": "\n"}
+
+
 def read_card_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the raw card feed.
 
@@ -87,8 +92,7 @@ def read_card_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     if fmt == "parquet":
         return spark.read.schema(SCHEMAS["card_txns"]).parquet(path)
     raw = (spark.read.schema(card_feed_text_schema())
-           .option("header", True).option("multiLine", True).option("escape", '"')
-           .csv(path))
+           .options(**CSV_OPTIONS).csv(path))
     return raw.select([
         F.expr(f"try_cast({c} as {_CARD_NUMERIC[c]})").alias(c) if c in _CARD_NUMERIC else F.col(c)
         for c in raw.columns])

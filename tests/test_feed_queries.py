@@ -36,5 +36,5 @@ def test_matches_reference_sql(spark, data_root, folder, name):
 
 def test_profile_upsert_equals_one_shot(spark, data_root):
     data_dir = os.path.join(data_root, "odd")
-    assert_same(jobs.customer_profile_upsert(spark, data_dir, daily_tail=5),
+    assert_same(jobs.customer_profile_upsert(spark, data_dir),
                 reference_sql.load("customer_profile_upsert"), data_dir)

@@ -52,16 +52,19 @@ def test_mask_rules_on_made_up_text(spark):
     assert out[4].masked_text is None and out[5].masked_text == ""
 
 
+QUOTE_WORDS = ("writes in", "writes:", "wrote:", "says:", "said:")
+QUOTE_STARTS = ("In article", "Quoted from", "|", ">")
+
+
 def boilerplate_reference(text):
-    _, _, after = text.partition("\n\n")
-    lines = after.strip().split("\n")
-    line_num = 0
-    for line_num in range(len(lines) - 1, -1, -1):
-        if lines[line_num].strip().strip("-") == "":
-            break
-    body = "\n".join(lines[:line_num]) if line_num > 0 else after
-    quote = regex.compile(r"(writes in|writes:|wrote:|says:|said:|^In article|^Quoted from|^\||^>)")
-    return "\n".join(line for line in body.split("\n") if not quote.search(line))
+    if "\n\n" not in text:
+        return ""
+    body = text[text.index("\n\n") + 2:]
+    lines = body.strip().split("\n")
+    rulers = [i for i, line in enumerate(lines) if not line.strip().strip("-")]
+    kept = lines[:rulers[-1]] if rulers and rulers[-1] > 0 else body.split("\n")
+    return "\n".join(line for line in kept
+                     if not line.startswith(QUOTE_STARTS) and not any(words in line for words in QUOTE_WORDS))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
