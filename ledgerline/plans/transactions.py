@@ -279,21 +279,22 @@ def customer_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
                     "account_type", "full_name", "amount", "received_at"))
 
 
-def customer_profile_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Maintain per-customer spending profiles by merging daily batches into a stored table.
-
-    A batch is the cleaned rows of one arrival date. Batches are merged in date
-    order, rows without an arrival time last, and the first batch is applied a
-    second time, which changes nothing.
+def customer_profile_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            period: str = "month") -> DataFrame:
+    """Maintain per-customer spending profiles by merging batches into a stored table.
+
+    A batch is the cleaned rows that arrived in one ``period``, a day for a
+    daily feed or a longer one to catch up on history; the table is the same.
+    Batches are merged in order of arrival, rows without an arrival time last,
+    and the first batch is applied a second time, which changes nothing.
     """
     from ledgerline.operators.profiles import read_profile, upsert_batch
     store = output_dir(spark, "customer_profiles", out_dir)
     rows = write_table(tx.prepare_transactions(_feed(spark, data_dir)).join(
         tx.drop_exact_repeats(_feed(spark, data_dir)).select("txn_id", "received_at"), "txn_id")
-        .withColumn("batch_day", F.to_date("received_at")), f"{store}/input", partition_by=["batch_day"])
-    days = [r["batch_day"] for r in rows.select("batch_day").distinct()
-            .orderBy(F.col("batch_day").asc_nulls_last()).collect()]
+        .withColumn("batch", F.to_date(F.date_trunc(period, "received_at"))), f"{store}/input", partition_by=["batch"])
+    batches = [r["batch"] for r in rows.select("batch").distinct().orderBy(F.col("batch").asc_nulls_last()).collect()]
     version = 0
-    for day in days + days[:1]:
-        version = upsert_batch(spark, store, version, rows.filter(F.col("batch_day").eqNullSafe(F.lit(day))))
+    for batch in batches + batches[:1]:
+        version = upsert_batch(spark, store, version, rows.filter(F.col("batch").eqNullSafe(F.lit(batch))))
     return read_profile(spark, store, version)
