@@ -112,7 +112,8 @@ def mix_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its source's target and the words that the mix takes from it."""
     docs = read(spark, data_dir, "documents").select("doc_id", "source", mixing.word_count("text").alias("size"))
     queued = mixing.fair_queue(stage(docs, "document-sizes"), "doc_id", "source", "size", SOURCE_WEIGHTS)
-    return queued.select("doc_id", "size", "source_size", "target",
+    in_order = queued.orderBy(F.get("finish_times", F.lit(0)).asc_nulls_last(), "doc_id")
+    return in_order.select("doc_id", "size", "source_size", "target",
                          (F.size("finish_times") * F.col("size")).cast("bigint").alias("taken"))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.common import WORDS, stage, text_of
 
 #: Documents of a source that one task puts in order.
-SLICE_ROWS = 20_000
+SLICE_ROWS = 2_000
 SEED = 11
 
 
@@ -55,7 +55,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, rep
 
 def fair_queue(df: DataFrame, key: str, source: str, size: str, weights: Sequence[float],
                share: float = 1.5, repeats: int = 2) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``finish_times``, sorted by the first finish time.
+    """Add ``source_size``, ``target`` and ``finish_times``.
 
     ``finish_times`` has the virtual time of each copy of the document that the
     mix takes, so its length is the number of copies, 0 to ``repeats``. The last
@@ -81,7 +81,6 @@ def fair_queue(df: DataFrame, key: str, source: str, size: str, weights: Sequenc
     ends = [F.col("__offset") + F.col("__sum") + F.col("source_size") * turn for turn in range(repeats)]
     finish = F.array(*(F.when(end - F.col(size) / 2 <= F.col("target"), F.try_divide(end, F.col("target"))) for end in ends))
     return (summed.withColumn("finish_times", F.filter(finish, lambda time: time.isNotNull()))
-            .orderBy(F.try_divide(ends[0], F.col("target")), key)
             .select(*df.columns, "source_size", "target", "finish_times"))
 
 
