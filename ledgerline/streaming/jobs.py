@@ -1,10 +1,22 @@
-"""Streaming jobs over the card feed and call transcripts."""
+"""Streaming jobs over the card feed and call transcripts.
+
+Rows may arrive late by any time and may be sent again. No watermark is used,
+because it would drop what comes after it. Instead every job appends to a table
+that also holds a key of each source row, and skips rows whose key is there
+already. The checkpoint keeps the progress, the table keeps the rest, so the
+memory a job needs doesn't grow with the feed.
+
+If a micro-batch runs again after a failure, its rows can be stored twice;
+``stored_rows`` reads each once.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,15 +24,15 @@ from ledgerline.operators import transactions as tx
 from ledgerline.operators.pii import mask_pii
 from ledgerline.sources.tables import SCHEMAS
 
-# Exact copies of a feed row share its arrival time, so copies meet within this delay.
-ARRIVAL_DELAY = "1 day"
-# Feed rows may arrive up to about a month after they happened; windows stay open this long.
-EVENT_LATENESS = "35 days"
-
 FEATURE_STREAM_COLUMNS = ["txn_id", "customer_id", "amount", "merchant_category", "event_time",
                           "hour_of_day", "amount_ratio", "is_night", "long_gap", "high_amount",
                           "is_fraud"]
 
+# Columns that every stored row has besides its own: the key of the source row, the part
+# of the table in which copies of that row would be, and the micro-batch that stored it.
+ROW_COLUMNS = ["row_key", "part", "batch_id"]
+WINDOW = "10 minutes"
+
 
 def read_stream(spark: SparkSession, landing_dir: str, table: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -31,20 +43,45 @@ def read_stream(spark: SparkSession, landing_dir: str, table: str,
     return reader.parquet(landing_dir)
 
 
-def _watermarked(stream: DataFrame, column: str, delay: str) -> DataFrame:
-    """Watermark on a zoned copy of a zone-free time column (watermarks need zoned time)."""
-    return stream.withColumn("__wm", F.col(column).cast("timestamp")).withWatermark("__wm", delay)
+def _keyed(rows: DataFrame, key: list[str], part: Column) -> DataFrame:
+    """Add ``row_key``, equal for rows equal in ``key`` (null equals null), and ``part``."""
+    return rows.withColumns({"row_key": F.sha2(F.to_json(F.struct(*key)), 256),
+                             "part": F.coalesce(part.cast("string"), F.lit("none"))})
+
+
+def _month(column: str) -> Column:
+    return F.trunc(column, "month")
+
+
+def _unseen(batch: DataFrame, batch_id: int, store_dir: str) -> DataFrame:
+    """The rows of a micro-batch that no earlier one has stored, each once."""
+    batch = batch.dropDuplicates(["row_key"])
+    if batch_id == 0:
+        return batch
+    parts = [row["part"] for row in batch.select("part").distinct().collect()]  # calendar months
+    stored = (batch.sparkSession.read.schema("row_key string, batch_id bigint, part string").parquet(store_dir)
+              .filter(F.col("part").isin(parts) & (F.col("batch_id") < batch_id)))
+    return batch.join(stored.select("row_key"), "row_key", "left_anti")
+
 
+def _store(rows: DataFrame, batch_id: int, store_dir: str) -> None:
+    (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+     .write.mode("append").partitionBy("part").parquet(store_dir))
 
-def distinct_feed(stream: DataFrame) -> DataFrame:
-    """Drop exact repeats; state expires once the arrival watermark has passed a row."""
-    cols = stream.columns
-    return _watermarked(stream, "received_at", ARRIVAL_DELAY) \
-        .dropDuplicates(cols + ["__wm"]).drop("__wm")
 
+def stored_rows(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The table that a job has written, with each row once."""
+    return spark.read.parquet(store_dir).dropDuplicates(["row_key"]).drop(*ROW_COLUMNS)
 
-def _run(writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", checkpoint_dir)
+
+def _run(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint_dir: str,
+         available_now: bool) -> StreamingQuery:
+    def once(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # read for its parts, then for its rows
+        on_batch(batch, batch_id)
+        batch.unpersist()
+
+    writer = stream.writeStream.foreachBatch(once).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="30 seconds")
     return writer.start()
@@ -52,94 +89,94 @@ def _run(writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
 
 def start_transaction_features(spark: SparkSession, landing_dir: str, out_dir: str,
                                checkpoint_dir: str, available_now: bool = True,
-                               max_files_per_trigger: int | None = 1) -> StreamingQuery:
-    """Clean arriving feed rows and append their risk features to ``out_dir`` exactly once."""
+                               max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Clean arriving feed rows and append their risk features to ``out_dir``."""
     feed = read_stream(spark, landing_dir, "card_txns", max_files_per_trigger)
-    features = tx.clean_feed(distinct_feed(feed)).select(*FEATURE_STREAM_COLUMNS)
-    writer = features.writeStream.format("parquet").outputMode("append").option("path", out_dir)
-    return _run(writer, checkpoint_dir, available_now)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        new = tx.clean_feed(_unseen(batch, batch_id, out_dir))
+        _store(new.select(*FEATURE_STREAM_COLUMNS, "row_key", "part"), batch_id, out_dir)
+
+    return _run(_keyed(feed, feed.columns, _month("received_at")), append, checkpoint_dir, available_now)
 
 
 def start_customer_velocity(spark: SparkSession, landing_dir: str, out_dir: str,
                             checkpoint_dir: str, min_txns: int = 5,
                             available_now: bool = True,
-                            max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Count purchases per customer in tumbling ten-minute event-time windows; record bursts.
 
-    Window counts live in the state store and only grow, so every update of a
-    window with ``min_txns`` or more rows is appended to ``out_dir``; a replayed
-    micro-batch appends the same rows again, which ``velocity_alerts`` collapses.
+    ``out_dir/purchases`` holds the purchases by month of their window. Each
+    micro-batch counts the windows it touches again and appends those with
+    ``min_txns`` or more rows to ``out_dir/alerts``; ``velocity_alerts`` reads
+    the latest count of each.
     """
+    purchases, alerts = f"{out_dir}/purchases", f"{out_dir}/alerts"
     feed = read_stream(spark, landing_dir, "card_txns", max_files_per_trigger)
-    cleaned = tx.clean_feed(feed).filter(F.col("event_time").isNotNull())
-    raw_cols = [c for c in feed.columns if c not in ("amount", "txn_time", "is_international",
-                                                     "customer_age", "merchant_category",
-                                                     "card_type", "location")]
-    key = raw_cols + ["raw_amount", "raw_time", "raw_international", "raw_age",
-                      "merchant_category", "card_type", "location", "__wm"]
-    distinct = _watermarked(cleaned, "event_time", EVENT_LATENESS).dropDuplicates(key)
-    counts = distinct.groupBy("customer_id", F.window("__wm", "10 minutes")).agg(
-        F.count(F.lit(1)).alias("n_txns"), F.sum("amount").alias("total_amount"))
-    bursts = counts.filter(F.col("n_txns") >= min_txns).select(
-        "customer_id", F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-        "n_txns", "total_amount")
+    keyed = tx.clean_feed(_keyed(feed, feed.columns, F.lit(None))).filter(F.col("event_time").isNotNull())
+    start = F.window(F.col("event_time"), WINDOW)["start"].cast("timestamp_ntz")
+    rows = keyed.select("customer_id", "amount", start.alias("window_start"), "row_key").withColumn(
+        "part", _month("window_start").cast("string"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(out_dir)
+        _store(_unseen(batch, batch_id, purchases), batch_id, purchases)
+        window = ["customer_id", "window_start"]
+        parts = [row["part"] for row in batch.select("part").distinct().collect()]
+        touched = batch.select(*(F.col(name).alias(f"touched_{name}") for name in window)).distinct()
+        stored = batch.sparkSession.read.schema(rows.schema).parquet(purchases)
+        same = [F.col(name).eqNullSafe(F.col(f"touched_{name}")) for name in window]
+        counts = (stored.filter(F.col("part").isin(parts)).join(touched, same, "left_semi")
+                  .dropDuplicates(["row_key"]).groupBy(*window)
+                  .agg(F.count("*").alias("n_txns"), F.sum("amount").alias("total_amount")))
+        (counts.filter(F.col("n_txns") >= min_txns).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("append").parquet(alerts))
 
-    writer = bursts.writeStream.outputMode("update").foreachBatch(append)
-    return _run(writer, checkpoint_dir, available_now)
+    return _run(rows, append, checkpoint_dir, available_now)
 
 
 def velocity_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The burst table: the final count and amount of each (customer, window)."""
-    rows = spark.read.parquet(out_dir)
-    best = F.max_by(F.struct("n_txns", "total_amount"), F.struct("n_txns", "batch_id"))
-    return rows.groupBy("customer_id", "window_start").agg(best.alias("__b")).select(
-        "customer_id", "window_start", F.col("__b.n_txns").alias("n_txns"),
-        F.col("__b.total_amount").alias("total_amount"))
+    """The burst table: the latest, so largest, count and the amount of each (customer, window)."""
+    latest = F.max_by(F.struct("n_txns", "total_amount"), F.struct("n_txns", "batch_id"))
+    return (spark.read.parquet(f"{out_dir}/alerts").groupBy("customer_id", "window_start")
+            .agg(latest.alias("latest")).select("customer_id", "window_start", "latest.*"))
 
 
 def start_call_masking(spark: SparkSession, landing_dir: str, names: DataFrame, out_dir: str,
                        checkpoint_dir: str, available_now: bool = True,
-                       max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Mask personal data in arriving call turns and append them to ``out_dir``.
 
     Each micro-batch is masked with the batch operator against the customer
-    name table; a repeated (call_id, turn) is dropped by watermarked
-    deduplication, and a replayed micro-batch only re-appends identical rows.
+    name table. A turn can be sent again at any time, so its key is compared
+    with those of all stored turns.
     """
-    turns = read_stream(spark, landing_dir, "call_turns", max_files_per_trigger)
-    distinct = _watermarked(turns, "spoken_at", ARRIVAL_DELAY).dropDuplicates(
-        ["call_id", "turn", "__wm"]).drop("__wm")
+    key = ["call_id", "turn"]
+    turns = _keyed(read_stream(spark, landing_dir, "call_turns", max_files_per_trigger), key, F.lit("all"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        masked = mask_pii(batch, ["call_id", "turn"], "text", names)
-        masked.select("call_id", "turn", "masked_text", "n_card", "n_email", "n_phone",
-                      "n_name").write.mode("append").parquet(out_dir)
+        masked = mask_pii(_unseen(batch, batch_id, out_dir), key, "text", names)
+        _store(masked.select(*key, "masked_text", "n_card", "n_email", "n_phone", "n_name", "row_key", "part"),
+               batch_id, out_dir)
 
-    writer = distinct.writeStream.outputMode("append").foreachBatch(append)
-    return _run(writer, checkpoint_dir, available_now)
-
-
-def masked_turns(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The masked-turn table with replayed appends collapsed."""
-    return spark.read.parquet(out_dir).dropDuplicates(["call_id", "turn"])
+    return _run(turns, append, checkpoint_dir, available_now)
 
 
 def start_fraud_scoring(spark: SparkSession, landing_dir: str, model: PipelineModel,
                         out_dir: str, checkpoint_dir: str, available_now: bool = True,
-                        max_files_per_trigger: int | None = 1) -> StreamingQuery:
-    """Score arriving transactions with a fitted fraud model; append scores exactly once.
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Score arriving transactions with a fitted fraud model and append the scores to ``out_dir``.
 
-    The model is loaded once by the caller and applied as a stateless
-    transformation of each micro-batch.
+    The caller loads the model once; every micro-batch uses it.
     """
     feed = read_stream(spark, landing_dir, "card_txns", max_files_per_trigger)
-    rows = tx.add_fraud_rule_features(tx.clean_feed(distinct_feed(feed))) \
-        .withColumn("international", F.col("is_international").cast("int"))
     p = vector_to_array("probability")[1]
-    scores = model.transform(rows).select(
-        "txn_id", p.alias("fraud_probability"), F.when(p >= 0.5, 1).otherwise(0).alias("prediction"))
-    writer = scores.writeStream.format("parquet").outputMode("append").option("path", out_dir)
-    return _run(writer, checkpoint_dir, available_now)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = tx.add_fraud_rule_features(tx.clean_feed(_unseen(batch, batch_id, out_dir))) \
+            .withColumn("international", F.col("is_international").cast("int"))
+        scores = model.transform(rows).select(
+            "txn_id", p.alias("fraud_probability"), F.when(p >= 0.5, 1).otherwise(0).alias("prediction"),
+            "row_key", "part")
+        _store(scores, batch_id, out_dir)
+
+    return _run(_keyed(feed, feed.columns, _month("received_at")), append, checkpoint_dir, available_now)
