@@ -77,8 +77,13 @@ def train(judged: DataFrame, text: str, accepted: str, asked: DataFrame) -> Data
     before = F.expr("left(gram, length(gram) - 1)").alias("before")
     contexts = grams.groupBy(before).agg(F.sum("yes").alias("all_yes"), F.sum("no").alias("all_no"))
     runs = asked.select(F.explode(_runs(F.col(text))).alias("run")).distinct()
-    levels = (runs.select("run", lengths).select("run", "n", ending).withColumn("before", before)
-              .join(grams, "gram", "left").join(contexts, "before", "left").na.fill(0, ["yes", "no", "all_yes", "all_no"])
+    asked_grams = runs.select("run", lengths).select("run", "n", ending).withColumn("before", before)
+    # Every run ends in a character without context, which would meet under one key. There is
+    # one such row per character of Unicode at most, so that part is broadcast.
+    single = asked_grams.filter("n = 1").join(F.broadcast(grams.filter("length(gram) = 1")), "gram", "left").join(
+        F.broadcast(contexts.filter("before = ''")), "before", "left")
+    longer = asked_grams.filter("n > 1").join(grams, "gram", "left").join(contexts, "before", "left")
+    levels = (longer.unionByName(single).na.fill(0, ["yes", "no", "all_yes", "all_no"])
               .groupBy("run").agg(F.sort_array(F.collect_list(F.struct("n", "yes", "no", "all_yes", "all_no"))).alias("levels")))
 
     def chance(count: str, total: str) -> Column:  # from the shortest context to the longest
