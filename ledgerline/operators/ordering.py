@@ -65,34 +65,33 @@ def gapless_index(df: DataFrame, order_by: list[Column], out: str,
 
 def exact_quantiles(values: DataFrame, group_col: str, value_col: str,
                     probs: dict[str, float], n_buckets: int | None = None) -> DataFrame:
-    """Linearly interpolated quantiles per group, computed by a distributed sort.
+    """Linearly interpolated quantiles per group, exact.
 
     ``values`` holds ``(group_col, value_col)`` rows; NULL values are ignored.
     For each probability p the result is ``v[lo] + (v[hi] - v[lo]) * frac`` with
     ``pos = p * (n - 1)``, ``lo = floor(pos)`` and ``hi = ceil(pos)``. Returns one
     row per group with ``n`` and one column per name in ``probs``.
+
+    Equal values are counted before anything is sorted, so a value that most
+    rows have is one row of the sort.
     """
-    clean = values.select(group_col, F.col(value_col).cast("double").alias("__v")) \
-        .filter(F.col("__v").isNotNull())
-    counts = clean.groupBy(group_col).agg(F.count("*").alias("n"))
-    ranked = gapless_index(clean, [F.col("__v")], "__rank", [group_col], n_buckets)
-    targets = []
+    counted = (values.select(group_col, F.col(value_col).cast("double").alias("__v"))
+               .filter(F.col("__v").isNotNull())
+               .groupBy(group_col, "__v").agg(F.count("*").alias("__c")))
+    ranked = running_sum(counted, [F.col("__v")], F.col("__c"), "__before", [group_col], n_buckets)
+    sizes = ranked.groupBy(group_col).agg(F.sum("__c").alias("n"))
+
+    def value_at(position: Column) -> Column:
+        inside = (F.col("__before") <= position) & (position < F.col("__before") + F.col("__c"))
+        return F.max(F.when(inside, F.col("__v")))
+
+    found, quantiles = [], []
     for name, p in probs.items():
         pos = F.lit(p) * (F.col("n") - 1)
-        targets.append(counts.select(
-            group_col, F.lit(name).alias("__q"), F.floor(pos).cast("bigint").alias("__lo"),
-            F.ceil(pos).cast("bigint").alias("__hi"), (pos - F.floor(pos)).alias("__frac")))
-    wanted = targets[0]
-    for t in targets[1:]:
-        wanted = wanted.unionByName(t)
-    lo = ranked.select(group_col, F.col("__rank").alias("__lo"), F.col("__v").alias("__vlo"))
-    hi = ranked.select(group_col, F.col("__rank").alias("__hi"), F.col("__v").alias("__vhi"))
-    picked = (wanted.join(lo, [group_col, "__lo"]).join(hi, [group_col, "__hi"])
-              .select(group_col, "__q",
-                      (F.col("__vlo") + (F.col("__vhi") - F.col("__vlo")) * F.col("__frac"))
-                      .alias("__value")))
-    pivoted = picked.groupBy(group_col).pivot("__q", list(probs)).agg(F.first("__value"))
-    return counts.join(pivoted, group_col, "left")
+        found += [value_at(F.floor(pos)).alias(f"__lo_{name}"), value_at(F.ceil(pos)).alias(f"__hi_{name}")]
+        low, high = F.col(f"__lo_{name}"), F.col(f"__hi_{name}")
+        quantiles.append((low + (high - low) * (pos - F.floor(pos))).alias(name))
+    return ranked.join(sizes, group_col).groupBy(group_col, "n").agg(*found).select(group_col, "n", *quantiles)
 
 
 def top_k_per_key(df: DataFrame, key: str, order_by: list[Column], k: int, tie_col: str,

@@ -2,10 +2,12 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
 from ledgerline.operators import metrics, models, vectors
+from ledgerline.operators.ordering import exact_quantiles
 from ledgerline.plans import risk_models
 
 
@@ -42,3 +44,14 @@ def test_boosted_trees_find_fraud(spark, data_root):
     flagged = sum(r.prediction for r in rows)
     assert hits / len(fraud) >= 0.5
     assert 2 * hits / (flagged + len(fraud)) > 2 * len(fraud) / (len(rows) + len(fraud))
+
+
+def test_quantiles_of_a_value_that_most_rows_have(spark):
+    rows = [("a", 0.0)] * 980 + [("a", float(i)) for i in range(1, 21)] + [("b", 1.0), ("b", 2.0), ("b", None)]
+    probs = {"low": 0.25, "high": 0.99}
+    got = exact_quantiles(spark.createDataFrame(rows, "kind string, value double"), "kind", "value", probs, 4)
+    for row in got.collect():
+        values = [value for kind, value in rows if kind == row.kind and value is not None]
+        assert row.n == len(values)
+        assert np.allclose([row.low, row.high], np.quantile(values, list(probs.values())))
+    assert got.count() == 2

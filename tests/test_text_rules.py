@@ -10,19 +10,33 @@ from ledgerline.operators import pii
 from ledgerline.plans import calls, support
 
 WORD = r"[\p{L}\p{N}_]"
+EMAIL = r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}.-]+\.\p{L}{2,}"
+
+
+def replace_numbers(pattern, sizes, placeholder, text):
+    """Replace the matches whose number of digits is in ``sizes``, and count them."""
+    n = 0
+
+    def replacement(found):
+        nonlocal n
+        if sum(c.isdigit() for c in found[0]) not in sizes:
+            return found[0]
+        n += 1
+        return placeholder
+
+    return regex.sub(pattern, replacement, text), n
 
 
 def mask_reference(text, names):
     if text is None:
         return None, 0, 0, 0, 0
-    counts = []
-    for _, pattern, placeholder in pii.PATTERN_RULES:
-        text, n = regex.subn(pattern, placeholder, text)
-        counts.append(n)
+    text, n_card = replace_numbers("[0-9]+", range(13, 20), "[CARD]", text)
+    text, n_email = regex.subn(EMAIL, "[EMAIL]", text)
+    text, n_phone = replace_numbers("[0-9](?:[-. ()]?[0-9])*", range(10, 13), "[PHONE]", text)
     alternation = "|".join(regex.escape(n) for n in sorted(names, key=len, reverse=True))
     name_re = regex.compile(rf"(?<!{WORD})(?:{alternation})(?!{WORD})")
-    text, n_name = name_re.subn(pii.NAME_PLACEHOLDER, text)
-    return (text, *counts, n_name)
+    text, n_name = name_re.subn("[NAME]", text)
+    return text, n_card, n_email, n_phone, n_name
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
