@@ -2,7 +2,8 @@
 
 Each text is scanned as it stands. Then a worklist unwraps what it contains:
 URL escapes, Unicode escapes, base64 runs and compressed data, layer after
-layer until nothing new appears. A layer that has been seen at the same place
+layer until nothing new appears. Decoded bytes that aren't UTF-8 stay in the
+layer as lone surrogates, so one odd byte hides nothing and places stay exact. A layer that has been seen at the same place
 isn't scanned again, so data that decodes to itself ends. Every layer can map
 its positions back, and a span found deep inside is reported where its encoded
 form stands in the original text.
@@ -10,15 +11,14 @@ form stands in the original text.
 
 from __future__ import annotations
 
-import base64
 import binascii
 import bz2
-import gzip
 import lzma
 import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,17 +34,14 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 URL_ESCAPE = re.compile(r"%[0-7][0-9A-Fa-f]|(?:%[89A-Fa-f][0-9A-Fa-f])+")
 UNICODE_ESCAPE = re.compile(r"\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#[0-9]{1,7};|&#x[0-9A-Fa-f]{1,6};")
-BASE64_RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]++={0,2}")
+LEAST_BASE64 = 16
+URL_SAFE = {ord("-"): "+", ord("_"): "/"}
 #: First bytes of compressed data and what unpacks it.
-PACKED = (
-    (b"\x1f\x8b", gzip.decompress),
-    (b"BZh", bz2.decompress),
-    (b"\xfd7zXZ", lzma.decompress),
-    (b"\x78\x01", zlib.decompress),
-    (b"\x78\x5e", zlib.decompress),
-    (b"\x78\x9c", zlib.decompress),
-    (b"\x78\xda", zlib.decompress),
-)
+PACKED = re.compile(rb"(\x1f\x8b\x08)|(BZh[1-9]1AY&SY)|(\xfd7zXZ\x00)|\x78[\x01\x5e\x9c\xda]")
+UNPACKERS = (lambda: zlib.decompressobj(47), lambda: zlib.decompressobj(31), bz2.BZ2Decompressor, lzma.LZMADecompressor)
+FED_AT_ONCE = 1 << 16
 
 Locate = Callable[[int, int], tuple[int, int]]
 SPANS = "array<struct<kind:string,start:int,end:int,base:boolean>>"
@@ -99,40 +96,61 @@ def _unescape(text: str, escapes: re.Pattern, to_text: Callable[[str], str],
     yield "".join(parts), lambda start, end: locate(source(start)[0], source(max(start, end - 1))[1])
 
 
-def _unpack(data: bytes) -> tuple[bytes, bool]:
-    """``data`` after all layers of compression, and whether there were any."""
-    seen, packed = set(), False
-    while data not in seen:
-        seen.add(data)
-        for magic, decompress in PACKED:
-            if data.startswith(magic):
-                try:
-                    data, packed = decompress(data), True
-                except (OSError, EOFError, zlib.error, lzma.LZMAError, ValueError):
-                    pass
-                break
-    return data, packed
+def _to_text(data: bytes) -> str:
+    return data.decode("utf-8", "surrogateescape")
+
+
+def _to_bytes(text: str) -> bytes:
+    return text.encode("utf-8", "surrogateescape")
+
+
+def _unpack(data: bytes, start: int, unpacker: Callable) -> tuple[bytes, int]:
+    """What the compressed data at ``start`` holds, and its end; nothing if it is damaged. It may be cut off."""
+    parts, stream, at = [], unpacker(), start
+    try:
+        while at < len(data) and not stream.eof:
+            parts.append(stream.decompress(data[at:at + FED_AT_ONCE]))
+            at = min(at + FED_AT_ONCE, len(data))
+        if not stream.eof and hasattr(stream, "flush"):
+            parts.append(stream.flush())
+    except (OSError, EOFError, zlib.error, lzma.LZMAError, ValueError):
+        return b"", start
+    return b"".join(parts), at - len(stream.unused_data)
+
+
+def _unwrap_packed(text: str, locate: Locate) -> Iterator[tuple[str, Locate]]:
+    """The text inside compressed data, wherever that begins."""
+    data, done = _to_bytes(text), 0
+    while found := PACKED.search(data, done):
+        inner, end = _unpack(data, found.start(), UNPACKERS[found.lastindex or 0])
+        done = max(end, found.start() + 1)
+        if inner:
+            first = len(_to_text(data[:found.start()]))
+            last = first + len(_to_text(data[found.start():end]))
+            yield _to_text(inner), lambda start, end, place=locate(first, last): place
 
 
 def _unwrap_base64(text: str, locate: Locate) -> Iterator[tuple[str, Locate]]:
-    """The text inside each base64 run that holds text, compressed or not."""
+    """What each base64 run holds."""
     for found in BASE64_RUN.finditer(text):
-        run = found[0].rstrip("=").translate({ord("-"): "+", ord("_"): "/"})
-        try:
-            data, packed = _unpack(base64.b64decode(run + "=" * (-len(run) % 4)))
-            inner = data.decode()
-        except (binascii.Error, UnicodeDecodeError):
-            continue
-        if not inner.replace("\n", "").replace("\r", "").replace("\t", "").isprintable():
+        if found.end() - found.start() < LEAST_BASE64:
             continue
+        lines = [range(*line.span()) for line in BASE64_LINE.finditer(text, *found.span())]
+        for part in [lines] if len(lines) == 1 else [lines, *([line] for line in lines)]:
+            places = part[0] if len(part) == 1 else [*chain.from_iterable(part)]
+            if len(places) < LEAST_BASE64:
+                continue
+            run = "".join(text[line.start:line.stop] for line in part).rstrip("=").translate(URL_SAFE)
+            for shift in range(1):
+                whole = len(run) - ((len(run) - shift) % 4 == 1)  # a single last character holds no byte
+                inner = _to_text(binascii.a2b_base64(run[shift:whole] + "=" * (-(whole - shift) % 4)))
 
-        def place(start: int, end: int, found=found, packed=packed, inner=inner) -> tuple[int, int]:
-            if packed:
-                return locate(found.start(), found.end())
-            first, last = len(inner[:start].encode()), len(inner[:end].encode())
-            return locate(found.start() + first // 3 * 4, min(found.start() - (-last // 3) * 4, found.end()))
+                def place(start: int, end: int, places=places, shift=shift, inner=inner) -> tuple[int, int]:
+                    first = len(_to_bytes(inner[:start]))
+                    last = first + len(_to_bytes(inner[start:end]))
+                    return locate(places[shift + first // 3 * 4], places[min(shift - (-last // 3) * 4, len(places)) - 1] + 1)
 
-        yield inner, place
+                yield inner, place
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int, bool]]:
@@ -146,12 +164,14 @@ def find_secrets(text: str) -> list[tuple[str, int, int, bool]]:
             for kind, start, end in plain_spans(layer):
                 spans.setdefault((kind, *locate(start, end)), False)
         children = [*_unwrap_base64(layer, locate)]
+        if layer is not text:
+            children += _unwrap_packed(layer, locate)
         if "%" in layer:
             children += _unescape(layer, URL_ESCAPE, _url_text, locate)
         if "\\" in layer or "&#" in layer:
             children += _unescape(layer, UNICODE_ESCAPE, _unicode_text, locate)
         for child, place in children:
-            key = (child, *place(0, len(child)))
+            key = (child, *place(0, len(child))) if child else None
             if child and key not in seen:
                 seen.add(key)
                 work.append((child, place))
