@@ -35,7 +35,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 URL_ESCAPE = re.compile(r"%[0-7][0-9A-Fa-f]|(?:%[89A-Fa-f][0-9A-Fa-f])+")
 UNICODE_ESCAPE = re.compile(r"\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#[0-9]{1,7};|&#x[0-9A-Fa-f]{1,6};")
 BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
-BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]++={0,2}")
+#: Characters of base64, also over several lines.
+BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]++(?:[\x20\t]*+\r?\n[\x20\t]*+[A-Za-z0-9+/_-]++)*+={0,2}")
 LEAST_BASE64 = 16
 URL_SAFE = {ord("-"): "+", ord("_"): "/"}
 #: First bytes of compressed data and what unpacks it.
@@ -131,7 +132,11 @@ def _unwrap_packed(text: str, locate: Locate) -> Iterator[tuple[str, Locate]]:
 
 
 def _unwrap_base64(text: str, locate: Locate) -> Iterator[tuple[str, Locate]]:
-    """What each base64 run holds."""
+    """What each base64 run holds, decoded from each of its first four characters.
+
+    That covers base64 that begins anywhere in the run, such as after a slash.
+    Runs over several lines are also read line by line, as they may be several.
+    """
     for found in BASE64_RUN.finditer(text):
         if found.end() - found.start() < LEAST_BASE64:
             continue
@@ -141,7 +146,7 @@ def _unwrap_base64(text: str, locate: Locate) -> Iterator[tuple[str, Locate]]:
             if len(places) < LEAST_BASE64:
                 continue
             run = "".join(text[line.start:line.stop] for line in part).rstrip("=").translate(URL_SAFE)
-            for shift in range(1):
+            for shift in range(4):
                 whole = len(run) - ((len(run) - shift) % 4 == 1)  # a single last character holds no byte
                 inner = _to_text(binascii.a2b_base64(run[shift:whole] + "=" * (-(whole - shift) % 4)))
 
