@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import stage
+from ledgerline.llm.common import stage, text_of
 
 #: Characters that a chance depends on, at most.
 CONTEXT = 4
@@ -114,14 +114,14 @@ def judge_urls(df: DataFrame, url: str, rules: Sequence[Rule]) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``score``.
 
     ``verdict`` is that of the longest rule that fits. Without one, ``rule`` is
-    null, and the language model allows or blocks by ``score``. If the rules
-    judge no URL at all, every score is 0 and allowed. URLs that are null or
-    have no host are judged like an empty text, with score 0. Columns of the
-    input with a new name are replaced.
+    null, and the language model allows or blocks by ``score``, which the whole
+    URL decides, its query and fragment included. If the rules judge no URL at
+    all, every score is 0 and allowed. A null URL is judged like an empty one,
+    with score 0. Columns of the input with a new name are replaced.
     """
     host, path = host_and_path(url)
     named = df.withColumns({"__host": host, "__path": path})
-    ruled = named.withColumns({"__rule": fitting_rule(rules, "__host", "__path"), "__text": F.concat("__host", "__path")})
+    ruled = named.withColumns({"__rule": fitting_rule(rules, "__host", "__path"), "__text": text_of(url)})
     texts = stage(ruled.groupBy("__text").agg(F.first("__rule").alias("__rule"))
                   .select("__text", (F.col("__rule.verdict") == "allow").alias("__accepted"),
                           (F.pmod(F.xxhash64("__text"), F.lit(5)) == 0).alias("__held")), "url-texts")

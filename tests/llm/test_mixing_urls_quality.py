@@ -58,6 +58,16 @@ def test_urls(spark):
     assert all(r.verdict in ("allow", "block") for r in out.values())
 
 
+def test_whole_urls_are_scored(spark):
+    rows = [(i, f"http://site{i}.com/page?ref=friend#top") for i in range(60)]
+    rows += [(100 + i, f"http://bad.com/x/{i}?buy=pills#now") for i in range(60)]
+    asked = ["site7.org/page", "bad.org/x/7", "http://a.org/1?ref=friend#top", "http://a.org/1?buy=pills#now"]
+    rows += [(200 + i, url) for i, url in enumerate(asked)]
+    out = {r.page_id: r for r in url_filter.judge_urls(
+        spark.createDataFrame(rows, "page_id int, url string"), "url", RULES).collect()}
+    assert out[200].score > out[201].score and out[202].score > out[203].score
+
+
 def test_quality_on_held_out_rows(spark):
     draw = random.Random(3)
 
