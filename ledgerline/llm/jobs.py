@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
-    bpe, exact_dedup, fingerprints, mixing, personal_data, quality, secret_scan, simhash, token_counts, url_filter)
+    bpe, exact_dedup, fingerprints, mixing, neighbours, personal_data, quality, secret_scan, simhash, token_counts,
+    url_filter)
 from ledgerline.llm.common import digest_of_list, read, stage, text_of
 
 #: Tokens that a training sequence holds.
@@ -136,3 +137,10 @@ def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
     pages = read(spark, data_dir, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, "url", URL_RULES).select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    found = neighbours.nearest_neighbours(vectors, vectors.filter("vec_id % 100 = 0"), "vec_id", "embedding")
+    return found.select("query_id", "rank", F.col("neighbour_id").alias("vec_id"), F.col("distance").alias("score"))
