@@ -29,12 +29,12 @@ from ledgerline.session import ship_package
 N_TABLES = 2
 #: Width of a cell in usual neighbour distances.
 CELL = 2.0
-#: Vectors that a bucket holds on average.
-PER_BUCKET = 64
+#: Candidates that take as much work as one more bucket to visit.
+PER_VISIT = 64
 #: Chance with which the visited buckets of all tables together hold a neighbour.
 FOUND = 0.95
-#: Vectors that the usual distance (the first of them) and the number of directions are fitted on.
-SAMPLE, MEASURED = 2000, 64
+#: Vectors to fit on: all, those whose neighbours are measured, and those that try numbers of directions.
+SAMPLE, MEASURED, TRIED = 2000, 64, 16
 #: Indexed vectors that a task holds at once, and distances that it holds for them.
 SLOT, PAIRS = 8192, 1 << 21
 MOST_DIRECTIONS = 24
@@ -90,19 +90,29 @@ def _likeliest(cells: np.ndarray, chances: np.ndarray, share: float) -> np.ndarr
     return numbers[:np.searchsorted(np.cumsum(joint), share) + 1]
 
 
-def make_tables(sample: np.ndarray, distance: float, n: int, n_tables: int = N_TABLES) -> Tables:
-    """Draw the directions; as many as it takes to spread ``n`` vectors like these over small buckets."""
+def make_tables(sample: np.ndarray, distance: float, n: int, found: float = FOUND, n_tables: int = N_TABLES) -> Tables:
+    """Draw the directions, as many as give the least work for ``n`` vectors like these.
+
+    More directions leave fewer candidates but more buckets to visit. Both are
+    measured on the sample, adding directions until the visits alone take more
+    work than the best choice so far.
+    """
     draw = np.random.default_rng(SEED)
-    width = CELL * distance
     planes = draw.normal(size=(n_tables, MOST_DIRECTIONS, sample.shape[1]))
-    cells = np.floor(sample @ planes[0].T / width)
-    half = len(cells) // 2
-    together = float((cells[:half] == cells[half:2 * half]).mean()) if half else 1.0
-    together = min(max(together, 0.01), 0.99)  # chance that two vectors share a cell
-    directions = round(math.log(max(n / PER_BUCKET, 1)) / -math.log(together))
-    directions = min(max(directions, 1), MOST_DIRECTIONS)
-    codes = draw.integers(-1 << 62, 1 << 62, size=(n_tables, directions)) * 2 + 1
-    return Tables(planes[:, :directions], draw.uniform(size=(n_tables, directions)), codes, width, distance)
+    shifts = draw.uniform(size=(n_tables, MOST_DIRECTIONS))
+    codes = draw.integers(-1 << 62, 1 << 62, size=(n_tables, MOST_DIRECTIONS)) * 2 + 1
+    best, least = None, math.inf
+    for directions in range(1, MOST_DIRECTIONS + 1):
+        tables = Tables(planes[:, :directions], shifts[:, :directions], codes[:, :directions], CELL * distance, distance)
+        numbers = tables.buckets(sample)
+        visits = [tables.visits(one, found) for one in sample[:TRIED]]
+        visited = np.mean([len(one) for one in visits])
+        work = PER_VISIT * visited + n * np.mean([np.isin(numbers, one).any(axis=1).mean() for one in visits])
+        if work < least:
+            best, least = tables, work
+        if PER_VISIT * visited > least:
+            break
+    return best
 
 
 def usable(vector: str) -> Column:
@@ -248,7 +258,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, key: str, vector:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, neighbour_id bigint, distance double")
     sample = np.array([row.vector for row in sample])
     n = points.count()
-    tables = make_tables(sample, _kth_distance(points, sample[:MEASURED], k), n)
+    tables = make_tables(sample, _kth_distance(points, sample[:MEASURED], k), n, found)
 
     @F.arrow_udf("array<bigint>")
     def buckets(values: pa.Array) -> pa.Array:

@@ -60,7 +60,7 @@ def test_small_and_empty_tables(spark):
 def test_buckets_are_visited_in_order_of_chance():
     draw = np.random.default_rng(5)
     sample = draw.normal(size=(400, 12))
-    tables = neighbours.make_tables(sample, 1.5, 5000, n_tables=1)
+    tables = neighbours.make_tables(sample, 1.5, 50_000, n_tables=1)
     hits = []
     for query in sample[:60]:
         step = draw.normal(size=(200, 12))
