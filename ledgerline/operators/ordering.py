@@ -33,28 +33,39 @@ def _staged(df: DataFrame, keys: list[Column], n_buckets: int | None) -> DataFra
     return staged(ranged.withColumn(_BUCKET, F.spark_partition_id()))
 
 
-def running_sum(df: DataFrame, order_by: list[Column], weight: Column, out: str,
-                group_by: list[str] | None = None, n_buckets: int | None = None) -> DataFrame:
-    """Add ``out``: the sum of ``weight`` over rows strictly before each row.
+#: How the total of earlier ranges and that of earlier rows in the range add up; null is no row.
+_COMBINE = {"sum": lambda a, b: F.coalesce(a + b, a, b), "max": F.greatest}
+
+
+def running_totals(df: DataFrame, order_by: list[Column], totals: dict[str, tuple[str, Column]],
+                   group_by: list[str] | None = None, n_buckets: int | None = None) -> DataFrame:
+    """Add one column per entry of ``totals``: a ``"sum"`` or ``"max"`` over rows strictly before each row.
 
     Rows are ordered by ``order_by`` (which must make the order total) within
-    each ``group_by`` group; without groups the sum runs over the whole table.
+    each ``group_by`` group; without groups the totals run over the whole table.
+    A total over no rows is null.
     """
     groups = list(group_by or [])
-    placed = _staged(df.withColumn("__rs_w", weight), [F.col(g) for g in groups] + order_by,
-                     n_buckets)
-    totals = placed.groupBy(_BUCKET, *groups).agg(F.sum("__rs_w").alias("__rs_total"))
-    before = Window.partitionBy(*groups).orderBy(_BUCKET).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        _BUCKET, *groups,
-        F.coalesce(F.sum("__rs_total").over(before), F.lit(0)).alias("__rs_offset"))
-    within = Window.partitionBy(_BUCKET, *groups).orderBy(*order_by).rowsBetween(
-        Window.unboundedPreceding, -1)
-    numbered = placed.withColumn("__rs_inner", F.coalesce(F.sum("__rs_w").over(within), F.lit(0)))
-    return (numbered.join(offsets, [_BUCKET, *groups], "inner")
-            .withColumn(out, F.col("__rs_offset") + F.col("__rs_inner"))
-            .drop(_BUCKET, "__rs_w", "__rs_total", "__rs_offset", "__rs_inner"))
+    placed = _staged(df.withColumns({f"__in_{name}": value for name, (_, value) in totals.items()}),
+                     [F.col(g) for g in groups] + order_by, n_buckets)
+    whole = placed.groupBy(_BUCKET, *groups).agg(*[
+        getattr(F, kind)(f"__in_{name}").alias(f"__all_{name}") for name, (kind, _) in totals.items()])
+    earlier = Window.partitionBy(*groups).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = whole.select(_BUCKET, *groups, *[
+        getattr(F, kind)(f"__all_{name}").over(earlier).alias(f"__before_{name}") for name, (kind, _) in totals.items()])
+    within = Window.partitionBy(_BUCKET, *groups).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    inner = placed.withColumns({
+        f"__in_{name}": getattr(F, kind)(f"__in_{name}").over(within) for name, (kind, _) in totals.items()})
+    added = {name: _COMBINE[kind](F.col(f"__before_{name}"), F.col(f"__in_{name}")) for name, (kind, _) in totals.items()}
+    return inner.join(offsets, [_BUCKET, *groups], "inner").withColumns(added).drop(
+        _BUCKET, *[f"__{part}_{name}" for part in ("in", "before") for name in totals])
+
+
+def running_sum(df: DataFrame, order_by: list[Column], weight: Column, out: str,
+                group_by: list[str] | None = None, n_buckets: int | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``weight`` over rows strictly before each row, 0 before the first."""
+    summed = running_totals(df, order_by, {out: ("sum", weight)}, group_by, n_buckets)
+    return summed.withColumn(out, F.coalesce(out, F.lit(0)))
 
 
 def gapless_index(df: DataFrame, order_by: list[Column], out: str,
