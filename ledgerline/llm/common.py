@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +20,36 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+_LISTS: list[list[str]] = []
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and continue from the stored copy.
 
     A lost executor then costs a re-read, and Spark knows the real size of the
     table when it chooses how to join it.
     """
-    return write_table(df, output_dir(df.sparkSession, name))
+    folder = output_dir(df.sparkSession, name)
+    for folders in _LISTS:
+        folders.append(folder)
+    return write_table(df, folder)
+
+
+@contextmanager
+def listing_staged() -> Iterator[list[str]]:
+    """Give a list that receives every folder that ``stage`` makes meanwhile."""
+    _LISTS.append(folders := [])
+    try:
+        yield folders
+    finally:
+        _LISTS.remove(folders)
+
+
+def remove_staged(spark: SparkSession, folders: list[str]) -> None:
+    """Delete folders that ``stage`` made and nothing reads any more, and empty the list."""
+    while folders:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folders.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def text_of(column: str) -> Column:
