@@ -35,7 +35,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 
 
 #: States and neighbour checks that one worker keeps, and pieces with their ids.
-MAX_STATES = 50_000
+MAX_STATES = 10_000
 MAX_NEIGHBOURS = 500_000
 MAX_PIECES = 250_000
 
@@ -117,7 +117,8 @@ class Transducer:
                 node = self.children[node << 8 | byte]
             self.ends[node] = rank
         self.edges: dict[tuple[bytes, int], tuple] = {}
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        self.neighbours: dict[int, bool] = {}  # by the first id << 20 | the second
+        self.longest = max(map(len, ranks), default=0)
         self.start = _State((((), -1, 0),))
         self.states = {self.start.hypotheses: self.start}
 
@@ -152,7 +153,7 @@ class Transducer:
                     fits = fits and not (rank < end_until and rank <= start_until)
         if len(self.neighbours) >= MAX_NEIGHBOURS:
             self.neighbours.clear()
-        self.neighbours[before, token] = fits
+        self.neighbours[before << 20 | token] = fits
         return fits
 
     def _arc(self, state: _State, byte: int) -> tuple[tuple[int, ...], _State]:
@@ -166,7 +167,7 @@ class Transducer:
                 grown.append((waiting, before, node))
             token = self.ends[node]
             if token >= 0:
-                fits = self.neighbours.get((before, token))
+                fits = self.neighbours.get(before << 20 | token)
                 if fits or fits is None and self._fits(before, token):
                     grown.append(((*waiting, token), token, 0))
         agreed = 0
@@ -182,35 +183,32 @@ class Transducer:
         arc = state.arcs[byte] = (first[:agreed], target)
         return arc
 
-    def _starting(self, piece: bytes, at: int) -> list[tuple[int, int]]:
-        """Tokens that start at ``at``, each with its end, the longest last."""
-        children, ends, node, found = self.children, self.ends, 0, []
-        for end in range(at, len(piece)):
-            node = children.get(node << 8 | piece[end])
-            if node is None:
-                break
-            if ends[node] >= 0:
-                found.append((ends[node], end + 1))
-        return found
-
     def _follow(self, piece: bytes) -> tuple[int, ...]:
         """Encode without states: take one hypothesis at a time, longest token first.
 
         The encoding of a beginning is unique, so an end that led nowhere never will.
         """
-        path, ids, dead, at = [self._starting(piece, 0)], [-1], set(), 0
-        while at < len(piece):
-            if not path[-1]:
-                dead.add(at)
-                path.pop()
-                at -= len(self.tokens[ids.pop()])
-                continue
-            token, end = path[-1].pop()
-            fits = self.neighbours.get((ids[-1], token))
-            if end not in dead and (fits or fits is None and self._fits(ids[-1], token)):
+        rank_of, known, longest, n = self.ranks.get, self.neighbours.get, self.longest, len(piece)
+        ids, starts, tried, dead = [-1], [], [], set()
+        at, end = 0, min(n, longest)
+        while at < n:
+            before = ids[-1] << 20
+            while end > at:
+                token = rank_of(piece[at:end])
+                if token is not None and end not in dead:
+                    fits = known(before | token)
+                    if fits or fits is None and self._fits(ids[-1], token):
+                        break
+                end -= 1
+            if end > at:
                 ids.append(token)
-                path.append(self._starting(piece, end))
-                at = end
+                starts.append(at)
+                tried.append(end)
+                at, end = end, min(n, end + longest)
+            else:
+                dead.add(at)
+                ids.pop()
+                at, end = starts.pop(), tried.pop() - 1
         return tuple(ids[1:])
 
     def encode(self, piece: bytes) -> tuple[int, ...]:
