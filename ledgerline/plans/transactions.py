@@ -225,7 +225,7 @@ def random_resample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataF
     copies = numbered.crossJoin(counts).withColumn(
         "__copies", F.floor(F.col("__maj") / F.col("__min")).cast("int") +
         F.when(F.col("__i") < F.col("__maj") % F.col("__min"), 1).otherwise(0))
-    minority_out = copies.select(
+    minority_out = copies.filter("__copies > 0").select(
         "txn_id", F.explode(F.sequence(F.lit(0), F.col("__copies") - 1)).alias("copy_no"),
         "is_fraud")
     return majority.unionByName(minority_out)
