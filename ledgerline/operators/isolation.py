@@ -1,8 +1,8 @@
 """Isolation forest (Liu, Ting and Zhou, 2008) fitted and applied with Spark.
 
-Each tree is grown from its own sample of ``min(256, n)`` rows, chosen by
-seeded hash draws, so sampling is one pass over the data with no shuffle of
-the full table. Trees are fitted in parallel with ``applyInPandas`` (one
+Each tree is grown from its own sample of ``min(256, n)`` rows. Rows are
+numbered once, and the trees draw their numbers, so no row is hashed for every
+tree and only the drawn rows are moved. Trees are fitted in parallel with ``applyInPandas`` (one
 group per tree, a few hundred rows each), gathered as small node tables
 (at most 2 * 256 nodes per tree, a proven bound) and broadcast to score every
 row in Arrow-batched ``mapInPandas`` tasks.
@@ -15,10 +15,10 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.hashing import uniform_draw
+from ledgerline.operators.ordering import gapless_index
 from ledgerline.session import ship_package
 
 EULER_GAMMA = 0.5772156649
@@ -64,6 +64,7 @@ def _grow(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[tuple
 def _fit_trees(seed: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         tree = int(pdf["tree"].iloc[0])
+        pdf = pdf.sort_values("id")  # rows arrive in any order
         x = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["vec"]])
         m = len(x)
         rng = np.random.default_rng([seed, tree])
@@ -75,25 +76,36 @@ def _fit_trees(seed: int):
     return run
 
 
+def draw_samples(rows: DataFrame, id_col: str, n: int, n_trees: int, m: int, seed: int) -> DataFrame:
+    """``(id, tree)``: ``m`` of the ``n`` rows for each tree, every choice of ``m`` rows equally likely.
+
+    Rows are numbered in the order of one hash, and each tree draws its numbers.
+    What a tree gets depends on the ids and the seed alone. The result has
+    ``n_trees * m`` rows, whatever the size of the table.
+    """
+    rng = np.random.default_rng(seed)
+    drawn = [(tree, int(place)) for tree in range(n_trees) for place in rng.choice(n, m, replace=False)]
+    drawn = rows.sparkSession.createDataFrame(drawn, "tree int, place bigint")
+    ids = rows.select(F.col(id_col).alias("id"), F.xxhash64(F.lit(seed), id_col).alias("__h"))
+    numbered = gapless_index(ids, [F.col("__h"), F.col("id")], "place")
+    return numbered.join(F.broadcast(drawn), "place").select("id", "tree")
+
+
 def fit_forest(rows: DataFrame, id_col: str, features_col: str, n_trees: int = 100,
                sample_size: int = 256, seed: int = 42) -> tuple[pd.DataFrame, int]:
-    """Fit ``n_trees`` isolation trees; returns the node table and the per-tree sample size m."""
+    """Fit ``n_trees`` isolation trees; returns the node table and the per-tree sample size m.
+
+    ``id_col`` must be unique.
+    """
     ship_package(rows.sparkSession)
     n = rows.count()
     m = min(sample_size, n)
     if m == 0:
         return pd.DataFrame(columns=NODE_SCHEMA.replace(" int", "").split(", ")), 0
-    rate = min(1.0, 4.0 * m / n + 1e-9)
-    key = F.col(id_col).cast("string")
-    draws = F.array(*[F.struct(F.lit(t).alias("tree"),
-                               uniform_draw(F.concat(key, F.lit(f":{t}")), f"{seed}:iforest")
-                               .alias("u")) for t in range(n_trees)])
-    vecs = rows.select(key.alias("__k"), vector_to_array(features_col).alias("vec"),
-                       F.filter(draws, lambda d: d["u"] < rate).alias("__d"))
-    picked = vecs.filter(F.size("__d") > 0).select("__k", "vec", F.inline("__d"))
-    ranked = picked.withColumn("__r", F.row_number().over(
-        Window.partitionBy("tree").orderBy("u", "__k"))).filter(F.col("__r") <= m)
-    nodes = ranked.groupBy("tree").applyInPandas(_fit_trees(seed), NODE_SCHEMA)
+    samples = draw_samples(rows, id_col, n, n_trees, m, seed)
+    vecs = rows.select(F.col(id_col).alias("id"), vector_to_array(features_col).alias("vec"))
+    picked = vecs.join(F.broadcast(samples), "id")
+    nodes = picked.groupBy("tree").applyInPandas(_fit_trees(seed), NODE_SCHEMA)
     return nodes.toPandas(), m
 
 
