@@ -4,8 +4,6 @@ import pytest
 
 import corpus_pipeline
 
-
-
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, row string, kept string"
 WORDS = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen".split()
 
