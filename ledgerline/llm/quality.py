@@ -5,8 +5,8 @@ is therefore a bag of passages. Each passage is encoded; a gated attention
 layer, learned from the document labels alone, weighs the passages; and the
 weighted sum of their encodings is what gets scored.
 
-The network sees how kinds of characters follow each other in a passage and how
-often a word is said twice, not the words, so it judges form in any language. It is small and is trained on the
+The network sees how bytes follow each other in a passage and how much of it is
+said twice, so it judges form in any language. It is small and is trained on the
 driver from a bounded sample; scoring runs on all documents in the tasks.
 """
 
@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -26,44 +25,36 @@ from ledgerline.session import ship_package
 #: Bytes of a passage, and bytes turned into features at a time.
 PASSAGE = 1024
 CHUNK = PASSAGE * 1024
-#: Labelled documents used for training, and passages of each, at most.
+#: Labelled documents used for training, and the passages of all of them together, at most.
 TRAIN_DOCUMENTS = 4000
-TRAIN_PASSAGES = 256
+TRAIN_PASSAGES = 65_536
 #: Documents scored together.
 BATCH = 512
 
-#: Characters of each kind; those not listed share kind 0, and UTF-8 sequences have two kinds.
-KINDS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t", "\n\r", ".", ",;:", "!?",
-         "|", "$%&#*", "'\"", "()[]{}", "<>/\\=_+~^@")
+#: Pairs of neighbouring bytes are hashed to this many features.
 PAIRS = 256
-#: The pairs of kinds, and the share of words that repeat the word before.
-FEATURES = PAIRS + 1
+#: Besides those: the shares of words, and of word pairs, that the passage holds already.
+FEATURES = PAIRS + 2
 
 
-def _kinds() -> np.ndarray:
-    table = np.zeros(256, np.int64)
-    for kind, characters in enumerate(KINDS, 1):
-        table[list(characters.encode())] = kind
-    table[0x80:0xC0], table[0xC0:] = len(KINDS) + 1, len(KINDS) + 2
-    return table
-
-
-_KIND_OF = _kinds()
+def _repeated(words: list) -> float:
+    return 1 - len(set(words)) / len(words) if words else 0.0
 
 
 def passages(text: str) -> np.ndarray:
-    """One row per passage: square roots of the shares of neighbouring character kinds and of repeated words."""
+    """One row per passage: square roots of the shares of hashed byte pairs and of repetition."""
     data = text.encode() or b" "
     rows = []
     for start in range(0, len(data), CHUNK):
-        kinds = _KIND_OF[np.frombuffer(data[start:start + CHUNK + 1], np.uint8)]
-        pairs = kinds[:-1] * 16 + kinds[1:] if len(kinds) > 1 else kinds
+        part = np.frombuffer(data[start:start + CHUNK + 1], np.uint8).astype(np.uint64)
+        pairs = part[:-1] << np.uint64(8) | part[1:] if len(part) > 1 else part
+        hashed = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(56)).astype(np.int64)
         n = -(-len(pairs) // PASSAGE)
-        counts = np.bincount(np.arange(len(pairs)) // PASSAGE * PAIRS + pairs, minlength=n * PAIRS).reshape(n, PAIRS)
-        repeats = np.zeros((n, 1))
+        counts = np.bincount(np.arange(len(pairs)) // PASSAGE * PAIRS + hashed, minlength=n * PAIRS).reshape(n, PAIRS)
+        repeats = np.zeros((n, 2))
         for i in range(n):
             words = data[start + i * PASSAGE:start + (i + 1) * PASSAGE].split()
-            repeats[i] = sum(map(eq, words, words[1:])) / max(1, len(words))
+            repeats[i] = _repeated(words), _repeated(list(zip(words, words[1:])))
         rows.append(np.hstack([counts / counts.sum(axis=1, keepdims=True), repeats]))
     return np.sqrt(np.concatenate(rows).astype(np.float32))
 
@@ -143,7 +134,9 @@ def fit(documents: list[np.ndarray], good: np.ndarray, steps: int = 250, rate: f
 def train_quality(df: DataFrame, key: str, text: str, labels: DataFrame, label: str) -> AttentionModel:
     """Fit the model on at most ``TRAIN_DOCUMENTS`` rows of ``labels`` (``key``, ``label`` 0 or 1).
 
-    The sample is the same in every run. Without any label all documents score
+    Documents are taken in the order of a hash, each with all of its passages,
+    and left out where the whole sample would exceed ``TRAIN_PASSAGES``. The
+    sample is the same in every run. Without any label all documents score
     1; with one class only, all score its smoothed share.
     """
     ship_package(df.sparkSession)
@@ -152,13 +145,18 @@ def train_quality(df: DataFrame, key: str, text: str, labels: DataFrame, label:
 
     @F.arrow_udf("binary")
     def features(texts: pa.Array) -> pa.Array:
-        out = []
-        for value in texts:
-            rows = passages(value.as_py() or "")
-            out.append(rows[np.linspace(0, len(rows) - 1, min(len(rows), TRAIN_PASSAGES)).astype(int)].tobytes())
-        return pa.array(out, pa.binary())
-
-    joined = df.select(F.col(key).alias("__key"), F.col(text).alias("__text")).join(F.broadcast(chosen), "__key")
+        return pa.array([passages(value.as_py() or "").tobytes() for value in texts], pa.binary())
+
+    texts = df.select(F.col(key).alias("__key"), F.col(text).alias("__text"))
+    size = F.ceil(F.coalesce(F.octet_length("__text"), F.lit(0)) / PASSAGE) + 1
+    sizes = texts.join(F.broadcast(chosen), "__key").groupBy("__key").agg(F.sum(size).alias("size"))
+    left, fitting = TRAIN_PASSAGES, []
+    for row in sizes.orderBy(F.xxhash64("__key"), "__key").collect():  # one for each chosen label
+        if row.size <= left:
+            left -= row.size
+            fitting.append(row["__key"])
+    chosen = chosen.filter(F.col("__key").isin(fitting))
+    joined = texts.join(F.broadcast(chosen), "__key")
     sample = joined.select("__key", features("__text").alias("rows"), "__good").toArrow().sort_by("__key")
     documents = [np.frombuffer(value.as_py(), np.float32).reshape(-1, FEATURES) for value in sample["rows"]]
     return fit(documents, sample["__good"].to_numpy().astype(np.float32))

@@ -85,3 +85,35 @@ def test_quality_on_held_out_rows(spark):
     assert 0 <= out[700] == out[701] <= 1
     untrained = quality.train_quality(df, "doc_id", "text", df.limit(0), "good")
     assert {r.score for r in quality.score_quality(df, "text", untrained).collect()} == {1.0}
+
+
+def test_quality_gradients_are_numerically_right():
+    draw = np.random.default_rng(4)
+    shapes = {"encode": (quality.FEATURES, 5), "encode_bias": (5,), "content": (5, 3), "gate": (5, 3), "attend": (3,),
+              "score": (5,), "score_bias": (1,)}
+    model = quality.AttentionModel({name: draw.normal(size=shape) for name, shape in shapes.items()}, 0.5)
+    rows, starts, good = draw.random((9, quality.FEATURES)), np.array([0, 4, 5]), np.array([1.0, 0.0, 1.0])
+
+    def loss():
+        score = model.forward(rows, starts)["score"]
+        return -np.mean(good * np.log(score) + (1 - good) * np.log(1 - score))
+
+    for name, gradient in model.gradients(rows, starts, good).items():
+        for at in [tuple(draw.integers(0, size) for size in shapes[name]) for _ in range(4)]:
+            before = model.weights[name][at]
+            model.weights[name][at] = before + 1e-6
+            above = loss()
+            model.weights[name][at] = before - 1e-6
+            assert abs((above - loss()) / 2e-6 - gradient[at]) < 1e-6
+            model.weights[name][at] = before
+
+
+def test_training_takes_whole_documents(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TRAIN_PASSAGES", 40)
+    seen = []
+    monkeypatch.setattr(quality, "fit", lambda documents, good: seen.append(([len(one) for one in documents], good.tolist())))
+    texts = [(i, "word " * 2000, "") for i in range(6)] + [(10, "tiny", ""), (11, "x" * 200_000, ""), (12, None, "")]
+    labels = spark.createDataFrame([(i, i % 2) for i in [*range(6), 10, 11, 12]], "doc_id int, quality int")
+    quality.train_quality(spark.createDataFrame(texts, "doc_id int, text string, quality string"), "doc_id", "text", labels, "quality")
+    lengths, _ = seen[0]
+    assert set(lengths) <= {1, 10} and lengths.count(10) == 3 and sum(lengths) <= 40
