@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.cleaning import normalize_category
 from ledgerline.operators.features import impute_median_values, minmax_scaled
+from ledgerline.operators.snapshots import activity_snapshots
+from ledgerline.plans.transactions import cleaned_features
 from ledgerline.sources.tables import read_table
 
+#: The months at whose start customers are looked at.
+SNAPSHOT_DAYS = [date(2026, month, 1) for month in range(2, 8)]
+
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing customer ages and salary estimates filled with the interpolated column median."""
@@ -51,3 +59,10 @@ def linear_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.col("r2").alias("r2")),
         F.struct(F.lit("loan_amount").alias("term"), F.col("slope").alias("coefficient"),
                  F.col("r2").alias("r2")))))
+
+
+def customer_monthly_snapshots(spark: SparkSession, data_dir: str, days: Sequence[date] = SNAPSHOT_DAYS) -> DataFrame:
+    """Every customer's recent spending, support calls and accounts as known at the start of each month."""
+    spending = cleaned_features(spark, data_dir).select("customer_id", "event_time", "received_at", "amount")
+    return activity_snapshots(read_table(spark, data_dir, "bank_customers"), spending,
+                              read_table(spark, data_dir, "support_msgs"), read_table(spark, data_dir, "bank_accounts"), days)

@@ -14,12 +14,15 @@ from ledgerline.session import shared_dir
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "errorifexists") -> DataFrame:
-    """Write ``df`` to ``path`` as Parquet and return the stored table."""
+    """Write ``df`` to ``path`` as Parquet and return the stored table.
+
+    It is read with the columns' own types: an empty partitioned table has no file that tells them.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def staged(df: DataFrame) -> DataFrame:
