@@ -36,11 +36,29 @@ def test_mix_reaches_targets(spark):
     for row in out:
         assert abs(row.target - want[row.source]) < 1e-6 * want[row.source] + 1e-6
     assert all(abs(taken[source] - want[source]) <= 30 for source in sizes)
+    assert abs(sum(taken.values()) - 1.5 * sum(sizes.values())) <= 15
     again = mixing.fair_queue(df.repartition(7), "doc_id", "source", "size", (3, 1, 2)).collect()
     assert sorted((r.doc_id, r.finish_times) for r in again) == sorted((r.doc_id, r.finish_times) for r in out)
     assert mixing.fair_queue(df.limit(0), "doc_id", "source", "size", (3, 1, 2)).count() == 0
 
 
+def test_the_mix_ends_where_its_words_run_out(spark):
+    draw = random.Random(5)
+    rows = [(draw.choice([0.5, draw.random(), 1 + draw.random() / 1e9]), draw.randint(0, 9)) for _ in range(4000)]
+    times = spark.createDataFrame(rows, "time double, size bigint").cache()
+    total = sum(size for _, size in rows)
+    for budget in (0, 1, total // 3, total // 2, total - 7, total, 2 * total):
+        want, words = -1.0, 0
+        for time in sorted({time for time, _ in rows}):
+            size = sum(size for at, size in rows if at == time)
+            if words + size > budget:
+                want = time if words + size / 2 <= budget else want
+                break
+            want, words = time, words + size
+        assert mixing.end_of_mix(times, budget) == want
+    assert mixing.end_of_mix(times.limit(0), 5.0) == -1.0
+
+
 RULES = (url_filter.Rule("allow", "com", "/"), url_filter.Rule("block", "bad.com", "/x/"))
 
 
