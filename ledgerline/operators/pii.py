@@ -2,11 +2,12 @@
 
 Cards, emails and phone numbers are found by ordered regular expressions,
 each counted before it is replaced. Names come from the customer table and
-are found by a join, not a regular expression: every run of one to N words of
-a text is a candidate string, candidates are equi-joined with the known full
-names, and the matched spans are replaced leftmost-longest. The name list is
-therefore never collected to the driver or compiled into one huge pattern,
-and it can be as large as the customer base.
+are found by a join, not a regular expression, so the list can be as large as
+the customer base. Every name is looked up by the one of its words that is
+rarest in the texts: a name with a word that no text holds is out at once, and
+one like "Will Ferraro" isn't tried wherever a text says "will". Where that word
+stands, the text is compared with the whole name; matches are replaced
+leftmost-longest.
 """
 
 from __future__ import annotations
@@ -40,34 +41,34 @@ def mask_patterns(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     return df.withColumns({**counts, out_col: current})
 
 
-def name_spans(df: DataFrame, key_cols: list[str], text_col: str, names: DataFrame,
-               name_col: str = "full_name") -> DataFrame:
-    """(key..., start, stop) of every whole-word occurrence of a known name, 1-based, stop exclusive."""
-    known = names.select(F.col(name_col).alias("__cand")).filter(F.col("__cand").isNotNull()) \
-        .distinct()
-    width = known.select(F.size(F.split(F.col("__cand"), _BOUNDARY)).alias("__p"))
-    # Pieces alternate between words and separators; a name of w words spans 2w - 1 pieces.
-    max_pieces = width.agg(F.max("__p").alias("__m"))
-    pieces = df.select(*key_cols, F.filter(F.split(F.col(text_col), _BOUNDARY), lambda p: p != "")
-                       .alias("__pieces"))
-    offsets = F.aggregate(
-        F.col("__pieces"), F.struct(F.array().cast("array<int>").alias("o"), F.lit(1).alias("p")),
-        lambda acc, p: F.struct(F.array_append(acc["o"], acc["p"]).alias("o"),
-                                (acc["p"] + F.length(p)).alias("p")))["o"]
-    staged = pieces.crossJoin(max_pieces).withColumn("__offs", offsets)
-    n = F.size("__pieces")
-    cands = F.flatten(F.transform(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: F.transform(
-            F.filter(F.sequence(F.lit(1), F.col("__m"), F.lit(2)),
-                     lambda k: (i + k - 1 <= n) & F.element_at("__pieces", i).rlike(f"^{_WORD}")),
-            lambda k: F.struct(
-                F.element_at("__offs", i).alias("start"),
-                (F.element_at("__offs", i + k - 1) + F.length(F.element_at("__pieces", i + k - 1)))
-                .alias("stop"),
-                F.array_join(F.slice("__pieces", i, k), "").alias("__cand")))))
-    exploded = staged.filter(n > 0).select(*key_cols, F.inline(cands))
-    return exploded.join(known, "__cand").select(*key_cols, "start", "stop")
+def _words(text: Column) -> Column:
+    """The words of ``text`` and where they start, 1-based."""
+    pieces = F.split(text, _BOUNDARY)
+    placed = F.aggregate(
+        pieces, F.struct(F.array().cast("array<struct<word:string,at:int>>").alias("all"), F.lit(1).alias("at")),
+        lambda acc, piece: F.struct(
+            F.when(piece.rlike(f"^{_WORD}"), F.array_append(acc["all"], F.struct(piece.alias("word"), acc["at"].alias("at"))))
+            .otherwise(acc["all"]).alias("all"), (acc["at"] + F.length(piece)).alias("at")))
+    return placed["all"]
+
+
+def name_candidates(df: DataFrame, key_cols: list[str], text_col: str, names: DataFrame,
+                    name_col: str = "full_name") -> DataFrame:
+    """(key..., start, name) wherever a text holds the rarest word of a known name, at the place the name needs."""
+    words = df.select(*key_cols, F.inline(_words(F.col(text_col))))
+    known = names.select(F.col(name_col).alias("name")).filter("name IS NOT NULL").distinct()
+    frequency = words.groupBy("word").agg(F.count("*").alias("n"))
+    rarest = (known.select("name", F.inline(_words(F.col("name")))).join(frequency, "word", "left")
+              .groupBy("name").agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "at", "word")).alias("rarest"))
+              .filter("rarest.n > 0").select("name", "rarest.word", F.col("rarest.at").alias("offset")))
+    return words.join(rarest, "word").select(*key_cols, (F.col("at") - F.col("offset") + 1).alias("start"), "name")
+
+
+def _is_whole(text: Column, found: Column) -> Column:
+    """Whether the candidate's name stands at its start in ``text``, not inside longer words."""
+    start, stop = found["start"], found["start"] + F.length(found["name"])
+    inside = (start > 1) & text.substr(start - 1, F.lit(1)).rlike(_WORD) | text.substr(stop, F.lit(1)).rlike(_WORD)
+    return (start >= 1) & (text.substr(start, F.length(found["name"])) == found["name"]) & ~inside
 
 
 def _replace_spans(text: Column, spans: Column, placeholder: str) -> Column:
@@ -95,11 +96,11 @@ def _replace_spans(text: Column, spans: Column, placeholder: str) -> Column:
 def mask_names(df: DataFrame, key_cols: list[str], text_col: str, names: DataFrame,
                out_col: str, count_col: str = "n_name") -> DataFrame:
     """Replace whole-word known names in ``text_col`` with a placeholder and count them."""
-    spans = name_spans(df, key_cols, text_col, names)
-    grouped = spans.groupBy(*key_cols).agg(
-        F.collect_list(F.struct(F.col("start").cast("int").alias("start"),
-                                F.col("stop").cast("int").alias("stop"))).alias("__spans"))
-    joined = df.join(grouped, key_cols, "left")
+    found = name_candidates(df, key_cols, text_col, names).groupBy(*key_cols).agg(
+        F.collect_set(F.struct("start", "name")).alias("__found"))
+    joined = df.join(found, key_cols, "left").withColumn("__spans", F.transform(
+        F.filter("__found", lambda one: _is_whole(F.col(text_col), one)),
+        lambda one: F.struct(one["start"].alias("start"), (one["start"] + F.length(one["name"])).alias("stop"))))
     res = _replace_spans(F.col(text_col),
                          F.coalesce(F.col("__spans"),
                                     F.array().cast("array<struct<start:int,stop:int>>")),
@@ -107,7 +108,7 @@ def mask_names(df: DataFrame, key_cols: list[str], text_col: str, names: DataFra
     return (joined.withColumn("__res", res)
             .withColumn(out_col, F.when(F.col(text_col).isNotNull(), F.col("__res.text")))
             .withColumn(count_col, F.col("__res.n").cast("int"))
-            .drop("__spans", "__res"))
+            .drop("__found", "__spans", "__res"))
 
 
 def mask_pii(df: DataFrame, key_cols: list[str], text_col: str, names: DataFrame,

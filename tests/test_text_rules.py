@@ -66,6 +66,20 @@ def test_mask_rules_on_made_up_text(spark):
     assert out[4].masked_text is None and out[5].masked_text == ""
 
 
+def test_names_are_found_by_any_of_their_words(spark):
+    # Invented names and sentences, made up for this test: common words in names, titles with dots, names in names.
+    names = ["Will Ferraro", "May May", "Jo Will Ferraro", "Dr. Ann Poe Jr.", "O'Hara-Lee", "Nobody Here", "...", "", None, "Jo"]
+    texts = ["will Will May may", "Will Ferraro will call Will Ferrarox", "May May May met Jo Will Ferraro", "xMay May May", "Jo",
+             "Ask Dr. Ann Poe Jr. or O'Hara-Lee, not O'Hara-Leeds", "Ferraro", "May May " * 400, "", None]
+    df = spark.createDataFrame(list(enumerate(texts)) + [(20, texts[1])], "id int, text string")
+    out = {r.id: (r.masked_text, r.n_name) for r in pii.mask_pii(
+        df, ["id"], "text", spark.createDataFrame([(name,) for name in names * 2], "full_name string")).collect()}
+    known = {name for name in names if name and name != "..."}
+    assert out == {i: mask_reference(text, known)[::4] for i, text in [*enumerate(texts), (20, texts[1])]}
+    nobody = pii.mask_pii(df, ["id"], "text", spark.createDataFrame([], "full_name string")).collect()
+    assert {r.id: r.masked_text for r in nobody} == dict(enumerate(texts)) | {20: texts[1]}
+
+
 QUOTE_WORDS = ("writes in", "writes:", "wrote:", "says:", "said:")
 QUOTE_STARTS = ("In article", "Quoted from", "|", ">")
 
