@@ -3,6 +3,7 @@
 import json
 import os
 import random
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -101,3 +102,25 @@ def test_generation_jobs_on_the_odd_tables(spark, data_root):
         if r.error is None:
             assert r.valid, r.errors
             assert json.dumps(r.actions)
+
+
+def test_call_notes_mask_each_turn_once(spark, tmp_path, monkeypatch):
+    # Calls made up for this test; one is long enough to be summarised.
+    turns = [(i, turn, "agent", datetime(2026, 1, 1), f"line {turn} " + "x" * (300 * (i == 0)))
+             for i in range(4) for turn in range(20)]
+    spark.createDataFrame(turns, "call_id bigint, turn int, speaker string, spoken_at timestamp_ntz, text string") \
+        .write.parquet(str(tmp_path / "call_turns.parquet"))
+    spark.createDataFrame([("Ann Example",)], "full_name string").write.parquet(str(tmp_path / "bank_customers.parquet"))
+    masked, mask = spark.sparkContext.accumulator(0), calls.mask_pii_op
+
+    def counted(df, *args):
+        @F.udf("string")
+        def count(text):
+            masked.add(1)
+            return text
+        out = mask(df, *args)
+        return out.withColumn("masked_text", count.asNondeterministic()("masked_text"))
+    monkeypatch.setattr(calls, "mask_pii_op", counted)
+    notes = {row["call_id"]: row["summarised"] for row in calls.call_notes(spark, str(tmp_path)).collect()}
+    assert notes == {0: True, 1: False, 2: False, 3: False}
+    assert masked.value == len(turns)
