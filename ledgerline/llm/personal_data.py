@@ -10,13 +10,16 @@ The trees learn from the texts themselves. Proposals that a strict pattern
 confirms are the positive examples, as is the same data rewritten in the ways
 that the patterns miss. Proposals away from all confirmed data are negative, as
 is rewritten data taken for another kind or together with the number beside it;
-other parts of it teach nothing, and the longest good proposal wins. The sample is bounded, the trees are a few kilobytes, and the rating runs inside the scan.
+other parts of it teach nothing, and the longest good proposal wins. Every text
+is learned from; equal examples are added up first, so the trees train on far
+fewer rows. They are a few kilobytes, and the rating runs inside the scan.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator
 from itertools import islice
 from math import exp
@@ -34,10 +37,6 @@ from ledgerline.session import ship_package
 
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("email", "ip", "card", "phone")
-#: Different texts with digits or emails that the trees are trained on, at most.
-TRAIN_DOCUMENTS = 3000
-#: Of these, texts with confirmed data of each kind, if there are as many.
-TRAIN_CONFIRMED = 400
 #: Share of correct proposals among those added.
 PRECISION = 0.98
 
@@ -233,47 +232,44 @@ def _read_tree(lines: Iterator[str]) -> tuple | float:
     return int(feature), float(limit), low, _read_tree(lines)
 
 
-def _sample(df: DataFrame, text: str) -> DataFrame:
-    """``__hash`` and ``__text`` of different texts, the same in every run, in one partition.
+def _examples(df: DataFrame, text: str) -> DataFrame:
+    """``values``, ``label``, ``held`` and ``weight`` of the examples in all texts, for training and the held-out quarter.
 
-    Texts with confirmed data are looked for in the whole table, as there may be few.
+    Each format and context counts once, however many texts repeat it, shared
+    between its labels by how often it had each. Copies and common templates
+    therefore don't outweigh rare data.
     """
-    @F.arrow_udf("int")
-    def kinds_in(texts: pa.Array) -> pa.Array:
-        return pa.array([sum({1 << KINDS.index(span.kind) for span in strict_spans(value.as_py())}) for value in texts], pa.int32())
-
-    texts = (df.select(F.col(text).alias("__text")).filter(F.col("__text").rlike("[@0-9]"))
-             .withColumn("__hash", F.xxhash64("__text")))
-    hashes = stage(texts.select("__hash", kinds_in("__text").alias("kinds")).distinct(), "span-texts")
-    drawn = hashes.orderBy("__hash").limit(TRAIN_DOCUMENTS).withColumn("turn", F.lit(1))
-    for i in range(len(KINDS)):
-        confirmed = hashes.filter(F.col("kinds").bitwiseAND(1 << i) > 0).orderBy("__hash").limit(TRAIN_CONFIRMED)
-        drawn = drawn.unionByName(confirmed.withColumn("turn", F.lit(0)))
-    drawn = drawn.groupBy("__hash").agg(F.min("turn").alias("turn")).orderBy("turn", "__hash").limit(TRAIN_DOCUMENTS)
-    return (texts.join(F.broadcast(drawn.select("__hash")), "__hash")
-            .dropDuplicates(["__hash"]).orderBy("__hash").limit(TRAIN_DOCUMENTS))
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = Counter((tuple(values), label, held) for value, held in zip(batch.column("text"), batch.column("held").to_pylist())
+                            for values, label in examples(value.as_py()))
+            yield pa.RecordBatch.from_arrays([pa.array([one[0] for one in found], pa.list_(pa.int32())),
+                                              pa.array([one[1] for one in found], pa.float64()),
+                                              pa.array([one[2] for one in found], pa.bool_()),
+                                              pa.array(found.values(), pa.int64())], ["values", "label", "held", "n"])
+
+    texts = df.select(F.col(text).alias("text")).filter(F.col("text").rlike("[@0-9]"))
+    found = (texts.withColumn("held", F.pmod(F.xxhash64("text"), F.lit(4)) == 0)
+             .mapInArrow(rows, "values array<int>, label double, held boolean, n bigint")
+             .groupBy("values", "held").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("label")).alias("right")))
+    share = F.col("right") / F.col("all")
+    both = F.array(F.struct(F.lit(1.0).alias("label"), share.alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - share).alias("weight")))
+    return found.select("values", "held", F.inline(both)).filter("weight > 0")
 
 
 def train_trees(df: DataFrame, text: str) -> Trees | None:
-    """Train on at most ``TRAIN_DOCUMENTS`` texts, the same in every run; None without both kinds of example."""
+    """Train on the examples of all texts; None without both kinds of example."""
     ship_package(df.sparkSession)
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [example for value in batch.column("__text") for example in examples(value.as_py())]
-            yield pa.RecordBatch.from_arrays([pa.array([one[0] for one in found], pa.list_(pa.float64())),
-                                              pa.array([one[1] for one in found], pa.float64())], ["values", "label"])
-
-    found = stage(_sample(df, text).mapInArrow(rows, "values array<double>, label double")
-                  .withColumn("held", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(4)) == 0), "span-examples")
-    training = found.filter("NOT held").select(array_to_vector("values").alias("features"), "label")
+    found = stage(_examples(df, text).withColumn("features", array_to_vector(F.col("values").cast("array<double>"))), "span-examples")
+    training = found.filter("NOT held").select("features", "label", "weight")
     if training.select("label").distinct().count() < 2:
         return None
-    model: GBTClassificationModel = GBTClassifier(maxIter=10, maxDepth=5, seed=5).fit(training)
-    rated = model.transform(found.filter("held").select(array_to_vector("values").alias("features"), "label"))
+    model: GBTClassificationModel = GBTClassifier(maxIter=10, maxDepth=5, seed=5, weightCol="weight").fit(training)
+    rated = model.transform(found.filter("held").select("features", "label", "weight"))
     counts = (rated.groupBy(F.floor(vector_to_array("probability")[1] * 100).alias("percent"))
-              .agg(F.sum("label").alias("right"), F.count("*").alias("all")).orderBy(F.desc("percent")).collect())  # 101 at most
-    threshold, right, total = 1.0, 0.0, 0
+              .agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all"))
+              .orderBy(F.desc("percent")).collect())  # 101 at most
+    threshold, right, total = 1.0, 0.0, 0.0
     for row in counts:
         right, total = right + row["right"], total + row["all"]
         if right >= PRECISION * total and row["percent"] >= 50:
