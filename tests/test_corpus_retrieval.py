@@ -98,3 +98,22 @@ def test_pooled_page_vectors_equal_the_joined_text_embedding(spark):
     assert set(pooled) == set(direct)
     for key, vec in direct.items():
         assert max(abs(a - b) for a, b in zip(pooled[key], vec)) < 1e-12
+
+
+def test_dense_search_asks_each_text_once_and_keeps_its_hits(spark, monkeypatch):
+    # Questions and passages made up for this test.
+    questions = spark.createDataFrame([(i, f"lost card number{i % 4}") for i in range(40)], "msg_id bigint, text string")
+    chunks = spark.createDataFrame([(f"c{i}", f"card fee number{i}") for i in range(9)], "chunk_id string, text string")
+    searched, search = spark.sparkContext.accumulator(0), hybrid.exact_topk
+
+    def counted(queries, *args, **options):
+        @F.udf("bigint")
+        def count(key):
+            searched.add(1)
+            return key
+        return search(queries, *args, **options).withColumn("query_id", count.asNondeterministic()("query_id"))
+    monkeypatch.setattr(hybrid, "exact_topk", counted)
+    hits = hybrid.dense_hits(chunks, questions, 2)
+    found = {(row["msg_id"], row["rank"]): row["chunk_id"] for row in hits.collect()}
+    assert hits.count() == len(found) == 80 and all(found[i, 1] == f"c{i % 4}" for i in range(40))
+    assert searched.value == 8
