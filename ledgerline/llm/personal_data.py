@@ -235,9 +235,9 @@ def _read_tree(lines: Iterator[str]) -> tuple | float:
 def _examples(df: DataFrame, text: str) -> DataFrame:
     """``values``, ``label``, ``held`` and ``weight`` of the examples in all texts, for training and the held-out quarter.
 
-    Each format and context counts once, however many texts repeat it, shared
-    between its labels by how often it had each. Copies and common templates
-    therefore don't outweigh rare data.
+    Equal formats and contexts are one example, shared between its labels by how
+    often it had each. It weighs as the logarithm of its count, so copies and
+    common templates don't outweigh rare data.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -252,8 +252,9 @@ def _examples(df: DataFrame, text: str) -> DataFrame:
     found = (texts.withColumn("held", F.pmod(F.xxhash64("text"), F.lit(4)) == 0)
              .mapInArrow(rows, "values array<int>, label double, held boolean, n bigint")
              .groupBy("values", "held").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("label")).alias("right")))
-    share = F.col("right") / F.col("all")
-    both = F.array(F.struct(F.lit(1.0).alias("label"), share.alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - share).alias("weight")))
+    weight, share = F.log2(1 + F.col("all")), F.col("right") / F.col("all")
+    both = F.array(F.struct(F.lit(1.0).alias("label"), (weight * share).alias("weight")),
+                   F.struct(F.lit(0.0).alias("label"), (weight * (1 - share)).alias("weight")))
     return found.select("values", "held", F.inline(both)).filter("weight > 0")
 
 
