@@ -124,3 +124,14 @@ def test_call_notes_mask_each_turn_once(spark, tmp_path, monkeypatch):
     notes = {row["call_id"]: row["summarised"] for row in calls.call_notes(spark, str(tmp_path)).collect()}
     assert notes == {0: True, 1: False, 2: False, 3: False}
     assert masked.value == len(turns)
+
+
+def test_triage_stores_each_context_only_within_its_prompt(spark, data_root, monkeypatch):
+    columns = []
+
+    def answered(prompts, *_):
+        columns.extend(prompts.columns)
+        return prompts.withColumns({"reply": F.lit("{}"), "error": F.lit(None).cast("string")})
+    monkeypatch.setattr(answers, "with_replies", answered)
+    assert answers.support_triage(spark, os.path.join(data_root, "sf0.001")).count() > 0
+    assert "prompt" in columns and not {"text", "context"} & set(columns)
