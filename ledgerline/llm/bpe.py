@@ -34,10 +34,10 @@ from ledgerline.session import ship_package
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-#: States and neighbour checks that one worker keeps, and pieces with their ids.
+#: States and neighbour checks that one worker keeps, and words or pieces with their ids.
 MAX_STATES = 10_000
-MAX_NEIGHBOURS = 500_000
-MAX_PIECES = 250_000
+MAX_NEIGHBOURS = 200_000
+MAX_PIECES = 150_000
 
 #: Parts up to which searching a list for the next merge is faster than keeping a queue.
 SHORT = 128
@@ -280,7 +280,10 @@ class Encoder(dict):
         return ids
 
     def encode_part(self, text: str) -> tuple[int, ...]:
-        return tuple(chain.from_iterable(map(self.__getitem__, self.split(text))))
+        pieces = self.split(text)
+        if len(pieces) == 1:  # kept as a word, so not a second time as a piece
+            return self.get(text) or self.transducer.encode(text.encode())
+        return tuple(chain.from_iterable(map(self.__getitem__, pieces)))
 
     def encode(self, text: str) -> Iterable[int]:
         return chain.from_iterable(self.words.results(text))
@@ -389,7 +392,9 @@ def encode(df: DataFrame, text: str, ranks: dict[bytes, int], out: str = "token_
         for value in texts:
             ids.extend(encoder.encode(value.as_py() or ""))
             ends.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+        # The arrays are handed on as they are: a copy of a batch's ids would take as much memory again.
+        return pa.ListArray.from_arrays(*(pa.Array.from_buffers(pa.int32(), len(values), [None, pa.py_buffer(values)])
+                                          for values in (ends, ids)))
 
     # Spark would repeat a deterministic function in every expression that reads its result.
     return df.withColumn(out, ids_of.asNondeterministic()(F.col(text)))

@@ -60,3 +60,11 @@ def test_counts_match_library(texts):
     counted = token_counts.count_tokens(df, "text", token_counts.read_vocabulary(path))
     for row in counted.collect():
         assert row.n_tokens == len(library.encode(rows[row.id] or "", add_special_tokens=False).ids)
+
+
+def test_encoder_keeps_each_word_once():
+    ranks = bpe.read_ranks(os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken"))
+    encoder = bpe.Encoder(ranks)
+    assert list(encoder.encode("some plain words and plain words"))
+    assert "plain" in encoder.words and "words" in encoder.words
+    assert not {" " + word for word in encoder.words} & set(encoder)
